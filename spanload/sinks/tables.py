@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,7 +76,7 @@ def payload_schema(spark: SparkSession, name: str, column: str = PART) -> T.Stru
 def write_list_partitioned(
     df: DataFrame,
     target: str,
-    column: str | None,
+    column: str | Column | None,
     values: Iterable[int] = range(1, 33),
     location: str | None = None,
 ) -> str:
@@ -85,7 +85,10 @@ def write_list_partitioned(
     value and NULL, and writes ``df`` into it. ``column`` may be None when
     ``df`` already carries ``part_num``."""
     spark = df.sparkSession
-    data = df if column is None else df.withColumn(PART, list_partition(F.col(column), values))
+    if column is None:
+        data = df
+    else:
+        data = df.withColumn(PART, list_partition(F.col(column) if isinstance(column, str) else column, values))
     location = location or new_location(spark, target)
     create_target(spark, target, data.schema, location)
     insert(data, target)
