@@ -15,6 +15,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def table_glob(root: str, name: str) -> str:
+    """A path pattern matching the table's file(s), usable as a file stream source:
+    ``<root>/<name>.parquet`` as a directory of files or as one file."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def scan_source(spark: SparkSession, ref: str, connection: dict[str, Any] | None = None) -> DataFrame:
     """Reads a source table.
 
