@@ -34,3 +34,24 @@ def range_lookup(key: Column, plan: RangePlan) -> Column:
 def assign_ranges(df: DataFrame, plan: RangePlan, key: str, name: str = "part_num") -> DataFrame:
     """Adds ``part_num``: the number of the range holding each row's key, or 0."""
     return df.withColumn(name, range_lookup(F.col(key), plan))
+
+
+def cross_segments(plan: RangePlan, df: DataFrame, segment_cols: list[str]) -> DataFrame:
+    """The (segment, range) work list: every distinct segment of ``df`` with every
+    planned range. The plan holds at most n rows, so it is attached to each
+    segment as a literal array and exploded; no join is planned."""
+    ranges = F.array(
+        *[
+            F.struct(
+                F.lit(p).cast("int").alias("part_num"),
+                F.lit(lo).cast(plan.dtype).alias("lo"),
+                F.lit(hi).cast(plan.dtype).alias("hi"),
+                F.lit(w).cast("long").alias("weight"),
+            )
+            for p, lo, hi, w in plan.ranges
+        ]
+    )
+    segments = df.select(*segment_cols).distinct()
+    if not plan.ranges:
+        return segments.select(*segment_cols, *[F.lit(None).alias(c) for c in ("part_num", "lo", "hi", "weight")]).limit(0)
+    return segments.select(*segment_cols, F.explode(ranges).alias("_r")).select(*segment_cols, "_r.*")
