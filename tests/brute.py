@@ -46,3 +46,28 @@ def replay(base_rows, events):
             else:
                 rows.append([key, "1", None])
     return [tuple(r) for r in rows]
+
+
+def bucket(cum, total, n):
+    if total == 0:
+        return 0
+    num = (100 * cum - 1) * n
+    q = abs(num) // (100 * total)
+    return max(-q if num < 0 else q, 0)
+
+
+def plan(pairs, n):
+    """[(part_num, lo, hi, weight)] for (key, weight) pairs; NULL keys left out."""
+    units = {}
+    for k, w in pairs:
+        if k is not None:
+            units[k] = units.get(k, 0) + (w or 0)
+    total = sum(units.values())
+    groups = {}
+    cum = 0
+    for k in sorted(units):
+        cum += units[k]
+        g = bucket(cum, total, n)
+        lo, hi, w = groups.get(g, (k, k, 0))
+        groups[g] = (min(lo, k), max(hi, k), w + units[k])
+    return [(i, *groups[g]) for i, g in enumerate(sorted(groups), start=1)]
