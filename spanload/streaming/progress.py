@@ -34,7 +34,7 @@ def progress_stream(
             F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows_loaded"),
             F.max("last_at").alias("last_success_at"),
         )
-        publish_version(progress, table, root, batch_id)
+        publish_version(spark, progress, table, root, batch_id)
 
     query = (
         chunks.writeStream.outputMode("complete")
@@ -44,4 +44,10 @@ def progress_stream(
         .start()
     )
     query.awaitTermination()
+    if not spark.catalog.tableExists(table):
+        empty = spark.createDataFrame(
+            [], "request_id bigint, chunks_succeeded bigint, rows_loaded bigint, last_success_at timestamp_ntz"
+        )
+        publish_version(spark, empty, table, root, "empty")
+    spark.catalog.refreshTable(table)
     return spark.table(table)

@@ -16,11 +16,13 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def publish_version(df: DataFrame, table: str, root: str, version: int | str) -> None:
+def publish_version(spark: SparkSession, df: DataFrame, table: str, root: str, version: int | str) -> None:
     """Writes ``df`` to a new folder for ``version`` and points catalog table
     ``table`` at it. Each attempt gets its own folder, so a replayed batch never
-    overwrites the version it is reading from."""
-    spark = df.sparkSession
+    overwrites the version it is reading from.
+
+    Pass the session that will read the table: a micro-batch runs on a clone
+    of it, whose cache refresh would not reach the original."""
     location = f"{root.rstrip('/')}/v={version}-{uuid.uuid4().hex[:8]}"
     df.write.parquet(location)
     if table_exists(spark, table):

@@ -33,7 +33,7 @@ def replay_stream(
     log_root = f"{root.rstrip('/')}/events"
     state_root = f"{root.rstrip('/')}/state"
     if not table_exists(spark, table):
-        publish_version(base, table, state_root, "initial")
+        publish_version(spark, base, table, state_root, "initial")
     stream = spark.readStream.schema(events_schema).parquet(events_path).dropDuplicates(["event_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -41,11 +41,12 @@ def replay_stream(
         logged = spark.read.schema(events_schema).parquet(f"{log_root}/*/*").dropDuplicates(["event_id"])
         touched = batch.where(F.col(key).isNotNull()).select(F.upper(key).alias("_k")).distinct()
         history = logged.join(touched, F.upper(logged[key]) == touched["_k"], "left_semi")
+        spark.catalog.refreshTable(table)
         current = spark.table(table)
         keep = current.join(touched, F.upper(current[key]) == touched["_k"], "left_anti")
         mine = base.join(touched, F.upper(base[key]) == touched["_k"], "left_semi")
         new_state = keep.unionByName(replay_events(mine, history, key))
-        publish_version(new_state, table, state_root, batch_id)
+        publish_version(spark, new_state, table, state_root, batch_id)
 
     query = (
         stream.writeStream.foreachBatch(apply)
@@ -54,4 +55,5 @@ def replay_stream(
         .start()
     )
     query.awaitTermination()
+    spark.catalog.refreshTable(table)
     return spark.table(table)
