@@ -48,37 +48,39 @@ def replay_events(base: DataFrame, events: DataFrame, key: str = "name", value:
     ev = events.where(F.col(key).isNotNull()).select(
         F.upper(key).alias(K), F.struct("event_ts", "event_id").alias("_pos"), "op", F.col(value).alias("_val")
     )
+    # 1. The last RESET of each key: only later events matter.
     resets = ev.groupBy(K).agg(F.max(F.when(F.col("op") == "RESET", F.col("_pos"))).alias("_reset"))
     live = _after(ev, resets, "_reset")
-    firsts = live.groupBy(K).agg(F.min(F.struct("_pos", "op", "_val")).alias("_first"))
+    # 2. The first event after it (it creates the row when none is left) and the last SET.
+    marks = live.groupBy(K).agg(
+        F.min(F.struct("_pos", "op", "_val")).alias("_first"),
+        F.max(F.when(F.col("op") == "SET", F.struct("_pos", "_val"))).alias("_set"),
+    )
     has_base = base.where(F.col(key).isNotNull()).select(F.upper(key).alias(K)).distinct().withColumn("_base", F.lit(True))
-    keys = resets.join(firsts, K, "left").join(has_base, K, "left")
+    keys = resets.join(marks, K, "left").join(has_base, K, "left")
     created = F.col("_reset").isNotNull() | F.col("_base").isNull()
     keys = keys.select(
         K,
         created.alias("_created"),
-        F.when(created, F.col("_first._pos")).alias("_start"),
         F.col("_first").isNotNull().alias("_alive"),
         F.when(F.col("_first.op") == "SET", F.col("_first._val")).otherwise(F.lit("1")).alias("_v0"),
+        F.col("_set._val").alias("_setval"),
+        F.col("_set").isNotNull().alias("_hasset"),
+        F.coalesce(F.col("_set._pos"), F.when(created, F.col("_first._pos"))).alias("_start"),
     )
-    rest = _after(live, keys, "_start")
-    sets = rest.groupBy(K).agg(F.max(F.when(F.col("op") == "SET", F.struct("_pos", "_val"))).alias("_set"))
-    tail = _after(rest, sets.select(K, F.col("_set._pos").alias("_setpos")), "_setpos")
+    # 3. The counter events after the last value was set: how many, and the first ERROR.
+    tail = _after(live, keys, "_start")
     counts = tail.groupBy(K).agg(
         F.count(F.lit(1)).alias("_n"), F.min(F.when(F.col("op") == "ERROR", F.col("_pos"))).alias("_err")
     )
-    after_err = _after(tail, counts, "_err").join(counts.where(F.col("_err").isNotNull()).select(K), K).groupBy(K).agg(
+    # 4. Events after that first ERROR, which count once a blank counter became a number.
+    flagged = counts.where(F.col("_err").isNotNull())
+    after_err = tail.join(flagged.select(K, "_err"), K).where(F.col("_pos") > F.col("_err")).groupBy(K).agg(
         F.count(F.lit(1)).alias("_after_err")
     )
-    summary = (
-        keys.join(sets, K, "left")
-        .join(counts, K, "left")
-        .join(after_err, K, "left")
-        .select(
-            K, "_created", "_alive", "_v0",
-            F.col("_set._val").alias("_setval"), F.col("_set").isNotNull().alias("_hasset"),
-            F.coalesce("_n", F.lit(0)).alias("_n"), "_err", F.coalesce("_after_err", F.lit(0)).alias("_ae"),
-        )
+    summary = keys.join(counts, K, "left").join(after_err, K, "left").select(
+        K, "_created", "_alive", "_v0", "_setval", "_hasset",
+        F.coalesce("_n", F.lit(0)).alias("_n"), "_err", F.coalesce("_after_err", F.lit(0)).alias("_ae"),
     )
 
     def final(v0: Column) -> Column:

@@ -31,7 +31,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spanload.functions.exact import bucket_number, bucket_of
-from spanload.plans.zones import DEFAULT_ZONES, ROWS_PER_ZONE, cut_points, zone_filter, zone_of
+from spanload.plans.zones import (
+    DEFAULT_ZONES,
+    COARSE_ZONES,
+    ROWS_PER_ZONE,
+    cut_points,
+    is_quantile_type,
+    quantile_column,
+    refine_cuts,
+    sampled_cuts,
+    zone_filter,
+    zone_of,
+    zones_wanted,
+)
 
 
 def _cols(names: str | Sequence[str]) -> list[str]:
@@ -240,8 +252,9 @@ class _Zone:
 class KeyProfile:
     """Zone totals of one key over a table, from which plans for any n are cut.
 
-    Building the profile costs two passes over the key and weight columns (the
-    quantile cuts and the zone totals); the at most ``zones + 1`` totals are
+    Building the profile costs one pass over the key and weight columns (count,
+    totals and quantile cuts together), and a second for the zone totals when
+    the table needs more than one zone; the at most ``zones + 1`` totals are
     kept on the driver. Each exact plan then costs one pass restricted to the
     zones that straddle a bucket boundary.
     """
@@ -259,18 +272,26 @@ class KeyProfile:
         self.dtype = df.schema[self.key].dataType
         keycol = F.col(self.key)
         self.keyed = df.where(keycol.isNotNull()).select(keycol.alias(self.key), _weight_column(weight).alias("_w"))
-        self.cuts = cut_points(self.keyed, self.key, zones, rows_per_zone)
+        stats = [
+            F.sum("_w").alias("w"),
+            F.min("_w").alias("minw"),
+            F.min(self.key).alias("lo"),
+            F.max(self.key).alias("hi"),
+        ]
+        quantiles = is_quantile_type(self.dtype) and zones > 1
+        coarse = quantile_column(self.key, min(zones, COARSE_ZONES)).alias("q")
+        first = self.keyed.agg(F.count(F.lit(1)).alias("rows"), *stats, *([coarse] if quantiles else [])).first()
+        if zones < 2:
+            self.cuts = []
+        elif quantiles:
+            self.cuts = refine_cuts(self.keyed, self.key, first["rows"], first["q"] or [], zones, rows_per_zone)
+        else:
+            self.cuts = sampled_cuts(self.keyed, self.key, first["rows"], zones_wanted(first["rows"], zones, rows_per_zone))
         self.zone_expr = zone_of(keycol, self.cuts, self.dtype)
-        rows = (
-            self.keyed.groupBy(self.zone_expr.alias("_zone"))
-            .agg(
-                F.sum("_w").alias("w"),
-                F.min("_w").alias("minw"),
-                F.min(self.key).alias("lo"),
-                F.max(self.key).alias("hi"),
-            )
-            .collect()
-        )
+        if not self.cuts:
+            rows = [{"_zone": 0, **first.asDict()}] if first["rows"] else []
+        else:
+            rows = self.keyed.groupBy(self.zone_expr.alias("_zone")).agg(*stats).collect()
         if any(r["minw"] is not None and r["minw"] < 0 for r in rows):
             raise ValueError("weights must not be negative")
         self.zones = sorted((_Zone(r["_zone"], int(r["w"]), r["lo"], r["hi"]) for r in rows), key=lambda z: z.zone)

@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_ZONES = 1024
+# The first pass over a table carries a sketch this fine; only tables needing
+# more zones than this pay a second, finer quantile pass.
+COARSE_ZONES = 64
 # Zones are sized to hold about this many rows; small tables get few zones.
-ROWS_PER_ZONE = 250_000
+ROWS_PER_ZONE = 1_000_000
 
 _QUANTILE_TYPES = (
     T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
@@ -26,43 +29,70 @@ _QUANTILE_TYPES = (
 )
 
 
+def is_quantile_type(dtype: T.DataType) -> bool:
+    """Whether ``percentile_approx`` can cut this key type."""
+    return isinstance(dtype, _QUANTILE_TYPES)
+
+
+def quantile_column(key: str, zones: int = DEFAULT_ZONES) -> Column:
+    """Approximate quantiles of ``key`` at 1/zones, 2/zones, ... (cut placement only
+    spreads work, so a sketch of about 16 entries per zone suffices)."""
+    fractions = [i / zones for i in range(1, zones)]
+    return F.percentile_approx(key, fractions, max(1000, 16 * zones))
+
+
+def zones_wanted(rows: int, zones: int = DEFAULT_ZONES, rows_per_zone: int = ROWS_PER_ZONE) -> int:
+    return min(zones, max(1, math.ceil(rows / rows_per_zone)))
+
+
+def pick_cuts(quantiles: Sequence, wanted: int, zones: int = DEFAULT_ZONES) -> list:
+    """Every (zones / wanted)-th of the zones - 1 quantiles, distinct and sorted."""
+    if wanted < 2 or not quantiles:
+        return []
+    step = zones / wanted
+    values = [quantiles[int(round(step * i)) - 1] for i in range(1, wanted)]
+    return sorted(set(v for v in values if v is not None))
+
+
+def refine_cuts(
+    keyed: DataFrame, key: str, rows: int, coarse_quantiles: Sequence, zones: int, rows_per_zone: int
+) -> list:
+    """Cuts for ``rows`` rows: taken from the coarse sketch when it is fine
+    enough, else from one more quantile pass with as many zones as needed."""
+    wanted = zones_wanted(rows, zones, rows_per_zone)
+    coarse = len(coarse_quantiles) + 1
+    if wanted <= coarse:
+        return pick_cuts(coarse_quantiles, wanted, coarse)
+    fine = keyed.agg(quantile_column(key, wanted).alias("q")).first()["q"] or []
+    return pick_cuts(fine, wanted, wanted)
+
+
+def sampled_cuts(keyed: DataFrame, key: str, rows: int, wanted: int) -> list:
+    """Cuts of a key that has no quantile sketch (strings), from a sample of about
+    64 rows per zone, sorted on the driver."""
+    if wanted < 2 or rows == 0:
+        return []
+    target = 64 * wanted
+    fraction = min(1.0, target / rows)
+    sample = sorted(r[0] for r in keyed.select(key).sample(False, fraction, seed=17).limit(2 * target).collect())
+    step = max(1, len(sample) // wanted)
+    return sorted(set(v for v in sample[step - 1 :: step] if v is not None))
+
+
 def cut_points(
     df: DataFrame, key: str, zones: int = DEFAULT_ZONES, rows_per_zone: int = ROWS_PER_ZONE
 ) -> list:
     """Sorted distinct cut values splitting the non-NULL keys into at most
-    ``zones`` parts of about ``rows_per_zone`` rows each.
-
-    Numeric and time keys use ``percentile_approx`` and a count in one pass.
-    Other orderable keys (strings) use a sample of bounded size, sorted on the
-    driver.
-    """
+    ``zones`` parts of about ``rows_per_zone`` rows each."""
     if zones < 2:
         return []
-    dtype = df.schema[key].dataType
     keyed = df.where(F.col(key).isNotNull())
-    if isinstance(dtype, _QUANTILE_TYPES):
-        fractions = [i / zones for i in range(1, zones)]
-        accuracy = max(10000, 4 * zones)
-        row = keyed.agg(
-            F.count(F.lit(1)).alias("rows"), F.percentile_approx(key, fractions, accuracy).alias("q")
-        ).first()
-        rows, values = row["rows"], row["q"] or []
-        wanted = min(zones, max(1, math.ceil(rows / rows_per_zone)))
-        step = zones / wanted
-        values = [values[int(round(step * i)) - 1] for i in range(1, wanted)] if wanted > 1 else []
-    else:
-        rows = keyed.count()
-        wanted = min(zones, max(1, math.ceil(rows / rows_per_zone)))
-        if wanted < 2:
-            return []
-        target = 64 * wanted
-        fraction = min(1.0, target / rows)
-        sample = sorted(
-            r[0] for r in keyed.select(key).sample(False, fraction, seed=17).limit(2 * target).collect()
-        )
-        step = max(1, len(sample) // wanted)
-        values = sample[step - 1 :: step]
-    return sorted(set(v for v in values if v is not None))
+    if is_quantile_type(df.schema[key].dataType):
+        coarse = min(zones, COARSE_ZONES)
+        row = keyed.agg(F.count(F.lit(1)).alias("rows"), quantile_column(key, coarse).alias("q")).first()
+        return refine_cuts(keyed, key, row["rows"], row["q"] or [], zones, rows_per_zone)
+    rows = keyed.count()
+    return sampled_cuts(keyed, key, rows, zones_wanted(rows, zones, rows_per_zone))
 
 
 def _literal(value, dtype: T.DataType) -> Column:
