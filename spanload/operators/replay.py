@@ -11,7 +11,8 @@ Events apply per key (upper-cased name) in order of (event_ts, event_id):
 The result only depends on a few positions per key: the last RESET, the first
 event after it, the last SET after that, and the first ERROR after the SET.
 Each is found with a map-side combined aggregate and an equi-join on the key,
-so no key's events are ever sorted or gathered in one task.
+so no key's events are ever sorted or gathered in one task. The events and
+the per-key summaries are checkpointed, because every step reads them.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanload.functions.exact import is_integer_text
+from spanload.workspace import scratch_root
 
 K = "_k"
 
@@ -45,9 +47,13 @@ def _bump(v: Column, n: Column, first_error: Column, after_error: Column) -> Col
 def replay_events(base: DataFrame, events: DataFrame, key: str = "name", value: str = "value") -> DataFrame:
     """The table ``base`` after applying ``events`` (op, key, value, event_ts,
     event_id; each event once) in order."""
+    scratch_root(events.sparkSession)
     ev = events.where(F.col(key).isNotNull()).select(
         F.upper(key).alias(K), F.struct("event_ts", "event_id").alias("_pos"), "op", F.col(value).alias("_val")
     )
+    # The events feed every step below; checkpointing them (to the shared
+    # folder) keeps each step from re-reading and re-deduplicating the input.
+    ev = ev.checkpoint()
     # 1. The last RESET of each key: only later events matter.
     resets = ev.groupBy(K).agg(F.max(F.when(F.col("op") == "RESET", F.col("_pos"))).alias("_reset"))
     live = _after(ev, resets, "_reset")
@@ -67,7 +73,7 @@ def replay_events(base: DataFrame, events: DataFrame, key: str = "name", value:
         F.col("_set._val").alias("_setval"),
         F.col("_set").isNotNull().alias("_hasset"),
         F.coalesce(F.col("_set._pos"), F.when(created, F.col("_first._pos"))).alias("_start"),
-    )
+    ).checkpoint()
     # 3. The counter events after the last value was set: how many, and the first ERROR.
     tail = _after(live, keys, "_start")
     counts = tail.groupBy(K).agg(
@@ -81,7 +87,7 @@ def replay_events(base: DataFrame, events: DataFrame, key: str = "name", value:
     summary = keys.join(counts, K, "left").join(after_err, K, "left").select(
         K, "_created", "_alive", "_v0", "_setval", "_hasset",
         F.coalesce("_n", F.lit(0)).alias("_n"), "_err", F.coalesce("_after_err", F.lit(0)).alias("_ae"),
-    )
+    ).checkpoint()
 
     def final(v0: Column) -> Column:
         return F.when(F.col("_hasset"), F.col("_setval")).otherwise(v0)

@@ -118,15 +118,22 @@ def zone_of(key: Column, cuts: Sequence, dtype: T.DataType) -> Column:
 
 def zone_filter(key: Column, cuts: Sequence, dtype: T.DataType, zone_ids: Sequence[int]) -> Column:
     """A predicate keeping the keys of the given zones, as plain range comparisons
-    so that it reaches the Parquet scan as pushed filters."""
+    (adjacent zones merged into one interval) so that it reaches the Parquet
+    scan as pushed filters."""
     lits = [_literal(c, dtype) for c in cuts]
-    cond = None
+    runs: list[list[int]] = []
     for z in sorted(set(zone_ids)):
+        if runs and z == runs[-1][1] + 1:
+            runs[-1][1] = z
+        else:
+            runs.append([z, z])
+    cond = None
+    for first, last in runs:
         part = None
-        if z > 0:
-            part = key > lits[z - 1]
-        if z < len(lits):
-            upper = key <= lits[z]
+        if first > 0:
+            part = key > lits[first - 1]
+        if last < len(lits):
+            upper = key <= lits[last]
             part = upper if part is None else (part & upper)
         if part is None:
             part = key.isNotNull()
