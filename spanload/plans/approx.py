@@ -13,7 +13,7 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,9 +54,10 @@ def heavy_hitters(df: DataFrame, key: str, share: float, error: float) -> DataFr
     )
     summaries = df.select(key).mapInPandas(_summaries(key, counters), schema)
     merged = summaries.groupBy("_total", key).agg(F.sum("_count").alias("_count"))
-    total = F.sum(F.when(F.col("_total"), F.col("_count"))).over(Window.partitionBy(F.lit(0)))
-    return (
-        merged.withColumn("_all", total)
-        .where(~F.col("_total") & (F.col("_count") >= F.lit(share) * F.col("_all")))
-        .select(key, F.col("_count").cast("long").alias("approx_count"))
+    # The non-NULL row total is a scalar subquery (a codegen count of the key
+    # column, evaluated once and inlined as a value), so no window gathers the
+    # candidates into one task and the Python summaries run once.
+    total = df.where(F.col(key).isNotNull()).agg(F.count(F.lit(1))).scalar()
+    return merged.where(~F.col("_total") & (F.col("_count") >= F.lit(share) * total)).select(
+        key, F.col("_count").cast("long").alias("approx_count")
     )
