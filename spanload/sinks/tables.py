@@ -126,12 +126,27 @@ def refresh_target(df: DataFrame, target: str) -> None:
 def stage_table(df: DataFrame, location: str, partition_by: str | None = None) -> int:
     """Writes rows to fresh storage without touching any table; returns the row count,
     observed during the write (no second pass)."""
+    return stage_partitions(df, location, partition_by)[0] if partition_by else _stage(df, location, None)[0]
+
+
+def stage_partitions(df: DataFrame, location: str, partition_by: str) -> tuple[int, set[int]]:
+    """Writes rows partitioned by ``partition_by`` to fresh storage; returns the row
+    count and the partition values written, both observed during the write (the
+    values are the list partitions of a target, so the set is small)."""
+    return _stage(df, location, partition_by)
+
+
+def _stage(df: DataFrame, location: str, partition_by: str | None) -> tuple[int, set[int]]:
     obs = Observation(f"stage_{uuid.uuid4().hex[:8]}")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+    metrics = [F.count(F.lit(1)).alias("rows")]
+    if partition_by:
+        metrics.append(F.collect_set(partition_by).alias("parts"))
+    writer = df.observe(obs, *metrics).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(location)
-    return int(obs.get["rows"])
+    got = obs.get
+    return int(got["rows"]), {int(p) for p in got.get("parts") or []}
 
 
 def staging_root(spark: SparkSession, target: str) -> str:
