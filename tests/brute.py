@@ -1,5 +1,5 @@
 """Straightforward Python versions of operators that have no SQL statement,
-used as the reference in tests."""
+used as the expected answers in tests."""
 
 from __future__ import annotations
 
