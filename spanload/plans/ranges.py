@@ -37,13 +37,14 @@ from spanload.plans.zones import (
     ROWS_PER_ZONE,
     cut_points,
     is_quantile_type,
+    pick_cuts,
     quantile_column,
     refine_cuts,
     sampled_cuts,
-    zone_filter,
     zone_of,
     zones_wanted,
 )
+from spanload.plans.zones import _literal as typed_literal
 
 
 def _cols(names: str | Sequence[str]) -> list[str]:
@@ -241,10 +242,16 @@ class RangePlan:
         return self
 
 
+# A boundary zone larger than the zone size is split again before its exact
+# pass; each level divides it by up to DEFAULT_ZONES, so a few levels suffice
+# for any table.
+MAX_SPLIT_LEVELS = 4
+
+
 @dataclass(frozen=True)
 class _Zone:
-    zone: int
     weight: int
+    rows: int
     lo: Any
     hi: Any
 
@@ -256,7 +263,10 @@ class KeyProfile:
     totals and quantile cuts together), and a second for the zone totals when
     the table needs more than one zone; the at most ``zones + 1`` totals are
     kept on the driver. Each exact plan then costs one pass restricted to the
-    zones that straddle a bucket boundary.
+    zones that straddle a bucket boundary. A boundary zone holding more than
+    ``rows_per_zone`` rows is first split by a finer quantile pass over its key
+    range alone, so no single task ever orders more than about one zone's
+    worth of keys, however large the table.
     """
 
     def __init__(
@@ -270,53 +280,118 @@ class KeyProfile:
         self.spark = df.sparkSession
         self.key = resolve_column(df, key)
         self.dtype = df.schema[self.key].dataType
+        self.max_zones = zones
+        self.rows_per_zone = rows_per_zone
         keycol = F.col(self.key)
         self.keyed = df.where(keycol.isNotNull()).select(keycol.alias(self.key), _weight_column(weight).alias("_w"))
-        stats = [
-            F.sum("_w").alias("w"),
-            F.min("_w").alias("minw"),
-            F.min(self.key).alias("lo"),
-            F.max(self.key).alias("hi"),
-        ]
         quantiles = is_quantile_type(self.dtype) and zones > 1
         coarse = quantile_column(self.key, min(zones, COARSE_ZONES)).alias("q")
-        first = self.keyed.agg(F.count(F.lit(1)).alias("rows"), *stats, *([coarse] if quantiles else [])).first()
+        first = self.keyed.agg(*self._stats(), *([coarse] if quantiles else [])).first()
         if zones < 2:
-            self.cuts = []
+            cuts = []
         elif quantiles:
-            self.cuts = refine_cuts(self.keyed, self.key, first["rows"], first["q"] or [], zones, rows_per_zone)
+            cuts = refine_cuts(self.keyed, self.key, first["rows"], first["q"] or [], zones, rows_per_zone)
         else:
-            self.cuts = sampled_cuts(self.keyed, self.key, first["rows"], zones_wanted(first["rows"], zones, rows_per_zone))
-        self.zone_expr = zone_of(keycol, self.cuts, self.dtype)
-        if not self.cuts:
+            cuts = sampled_cuts(self.keyed, self.key, first["rows"], zones_wanted(first["rows"], zones, rows_per_zone))
+        if not cuts:
             rows = [{"_zone": 0, **first.asDict()}] if first["rows"] else []
         else:
-            rows = self.keyed.groupBy(self.zone_expr.alias("_zone")).agg(*stats).collect()
+            rows = self.keyed.groupBy(zone_of(keycol, cuts, self.dtype).alias("_zone")).agg(*self._stats()).collect()
         if any(r["minw"] is not None and r["minw"] < 0 for r in rows):
             raise ValueError("weights must not be negative")
-        self.zones = sorted((_Zone(r["_zone"], int(r["w"]), r["lo"], r["hi"]) for r in rows), key=lambda z: z.zone)
+        self.zones = self._to_zones(rows)
         self.total = sum(z.weight for z in self.zones)
+        self._splits: dict[int, list[_Zone]] = {}
+
+    def _stats(self) -> list[Column]:
+        return [
+            F.count(F.lit(1)).alias("rows"),
+            F.sum("_w").alias("w"),
+            F.min("_w").alias("minw"),
+            F.min(self.key).alias("lo"),
+            F.max(self.key).alias("hi"),
+        ]
+
+    @staticmethod
+    def _to_zones(rows) -> list[_Zone]:
+        """Zones in key order (Spark's zone index, so NaN and collation follow Spark)."""
+        return [_Zone(int(r["w"]), int(r["rows"]), r["lo"], r["hi"]) for r in sorted(rows, key=lambda r: r["_zone"])]
+
+    def _lit(self, value) -> Column:
+        return typed_literal(value, self.dtype)
+
+    def _among(self, zones: list[_Zone]) -> tuple[Column, Column]:
+        """A filter keeping the keys of ``zones`` (sorted, disjoint), as range
+        comparisons that reach the scan, and each kept key's index in ``zones``."""
+        key = F.col(self.key)
+        cond = None
+        for z in zones:
+            part = key.between(self._lit(z.lo), self._lit(z.hi))
+            cond = part if cond is None else (cond | part)
+        return cond, zone_of(key, [z.hi for z in zones[:-1]], self.dtype)
+
+    def _classify(self, zones: list[_Zone], n: int):
+        """Zones inside one bucket (bucket, lo, hi, weight), and zones that hold
+        a bucket boundary, with the weight before them."""
+        pure, boundary, off = [], [], 0
+        for z in zones:
+            if bucket_of(off, self.total, n) == bucket_of(off + z.weight, self.total, n):
+                pure.append((bucket_of(off, self.total, n), z.lo, z.hi, z.weight))
+            else:
+                boundary.append((z, off))
+            off += z.weight
+        return pure, boundary
+
+    def _split(self, zones: list[_Zone]) -> None:
+        """Splits each of ``zones`` into sub-zones of about ``rows_per_zone`` rows:
+        one quantile pass and one totals pass, both over these zones' keys only."""
+        wanted = [zones_wanted(z.rows, self.max_zones, self.rows_per_zone) for z in zones]
+        cond, index = self._among(zones)
+        rows = self.keyed.where(cond)
+        cuts: list = []
+        if is_quantile_type(self.dtype):
+            k = max(wanted)
+            sketches = rows.groupBy(index.alias("_i")).agg(quantile_column(self.key, k).alias("q")).collect()
+            by_zone = {r["_i"]: r["q"] or [] for r in sketches}
+            for i, z in enumerate(zones):
+                cuts += [c for c in pick_cuts(by_zone.get(i, []), wanted[i], k) if z.lo <= c < z.hi]
+        else:
+            for i, z in enumerate(zones):
+                inside = rows.where(index == i)
+                cuts += [c for c in sampled_cuts(inside, self.key, z.rows, wanted[i]) if z.lo <= c < z.hi]
+        bounds = sorted(set(cuts) | {z.hi for z in zones[:-1]})
+        sub = zone_of(F.col(self.key), bounds, self.dtype)
+        found = rows.groupBy(index.alias("_p"), sub.alias("_zone")).agg(*self._stats()).collect()
+        for i, z in enumerate(zones):
+            self._splits[id(z)] = self._to_zones([r for r in found if r["_p"] == i])
+
+    def _zones_for(self, n: int) -> list[_Zone]:
+        """The profile's zones with every oversized boundary zone split, level by
+        level, until boundary zones are small or hold a single key. Splits are
+        kept, so later plans on this profile reuse them."""
+        zones = list(self.zones)
+        for _ in range(MAX_SPLIT_LEVELS):
+            _, boundary = self._classify(zones, n)
+            big = [z for z, _ in boundary if z.rows > self.rows_per_zone and z.lo != z.hi]
+            todo = [z for z in big if id(z) not in self._splits]
+            if todo:
+                self._split(todo)
+            splittable = {id(z) for z in big if len(self._splits[id(z)]) > 1}
+            if not splittable:
+                break
+            zones = [s for z in zones for s in (self._splits[id(z)] if id(z) in splittable else [z])]
+        return zones
 
     def plan(self, n: int) -> RangePlan:
         """The exact balanced plan with at most ``n`` ranges."""
         if n < 1:
             raise ValueError("n must be at least 1")
-        pure: list[tuple[int, Any, Any, int]] = []
-        impure: dict[int, int] = {}
-        off = 0
-        for z in self.zones:
-            g_lo = bucket_of(off, self.total, n)
-            g_hi = bucket_of(off + z.weight, self.total, n)
-            if g_lo == g_hi:
-                pure.append((g_lo, z.lo, z.hi, z.weight))
-            else:
-                impure[z.zone] = off
-            off += z.weight
+        pure, boundary = self._classify(self._zones_for(n), n)
         groups: dict[int, list] = {}
         for g, lo, hi, w in pure:
             groups.setdefault(g, []).append((lo, hi, w))
-        if impure:
-            for r in self._impure_buckets(n, impure):
+        if boundary:
+            for r in self._boundary_buckets(n, boundary):
                 groups.setdefault(r["grp"], []).append((r["lo"], r["hi"], int(r["w"])))
         ranges = []
         for i, g in enumerate(sorted(groups), start=1):
@@ -324,17 +399,16 @@ class KeyProfile:
             ranges.append((i, min(p[0] for p in parts), max(p[1] for p in parts), sum(p[2] for p in parts)))
         return RangePlan(self.key, self.dtype, tuple(ranges)).check()
 
-    def _impure_buckets(self, n: int, offsets: dict[int, int]) -> list:
-        cond = zone_filter(F.col(self.key), self.cuts, self.dtype, list(offsets))
-        units = (
-            self.keyed.where(cond)
-            .withColumn("_zone", self.zone_expr)
-            .groupBy("_zone", self.key)
-            .agg(F.sum("_w").alias("_w"))
-        )
+    def _boundary_buckets(self, n: int, boundary: list) -> list:
+        """Exact buckets of the keys in the boundary zones: per-key weights (one
+        row per key and task before the shuffle), then a running sum inside
+        each zone, offset by the weight of every zone before it."""
+        zones = [z for z, _ in boundary]
+        cond, index = self._among(zones)
+        units = self.keyed.where(cond).groupBy(index.alias("_zone"), self.key).agg(F.sum("_w").alias("_w"))
         pairs = []
-        for zone, off in offsets.items():
-            pairs += [F.lit(zone), F.lit(off).cast("long")]
+        for i, (_, off) in enumerate(boundary):
+            pairs += [F.lit(i), F.lit(off).cast("long")]
         offset = F.create_map(*pairs)[F.col("_zone")]
         inner = Window.partitionBy("_zone").orderBy(self.key)
         bucketed = units.withColumn("cum", offset + F.sum("_w").over(inner)).withColumn(

@@ -164,3 +164,23 @@ def test_cross_segments_pairs_each_segment_with_each_range(spark):
     segs = spark.createDataFrame([("x",), ("y",), ("x",)], "s string")
     got = sorted((r["s"], r["part_num"]) for r in cross_segments(plan, segs, ["s"]).collect())
     assert got == [("x", 1), ("x", 2), ("y", 1), ("y", 2)]
+
+
+@pytest.mark.parametrize("n", [1, 3, 7, 16])
+def test_oversized_boundary_zones_are_split_level_by_level(spark, n):
+    rows = [(k % 997, 1 + k % 5) for k in range(3000)] + [(500, 1)] * 900 + [(None, 4)] * 7
+    df = spark.createDataFrame(rows, "k int, w long")
+    profile = KeyProfile(df, "k", "w", zones=4, rows_per_zone=3)
+    assert list(profile.plan(n).ranges) == brute.plan(rows, n)
+    if n > 1:
+        assert profile._splits  # boundary zones of ~1000 rows were split before the exact pass
+        assert any(len(sub) > 1 for sub in profile._splits.values())
+    assert list(profile.plan(n).ranges) == brute.plan(rows, n)  # splits are reused
+
+
+def test_string_boundary_zones_are_split(spark):
+    words = [(f"w{i % 211:04d}",) for i in range(1500)] + [("hot",)] * 400 + [(None,)] * 3
+    df = spark.createDataFrame(words, "k string")
+    profile = KeyProfile(df, "k", zones=4, rows_per_zone=5)
+    assert list(profile.plan(6).ranges) == brute.plan([(w[0], 1) for w in words], 6)
+    assert any(len(sub) > 1 for sub in profile._splits.values())
