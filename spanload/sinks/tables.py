@@ -73,6 +73,17 @@ def payload_schema(spark: SparkSession, name: str, column: str = PART) -> T.Stru
     return T.StructType([f for f in table_schema(spark, name).fields if f.name != column])
 
 
+def clustered(rows: DataFrame, key: str | None = None, column: str = PART) -> DataFrame:
+    """Rows laid out for a write partitioned by ``column``: rebalanced on it
+    (adaptive execution splits a heavy partition and packs small ones, so each
+    task writes files of about the advisory size into one partition, instead of
+    every input task writing a small file into every partition), and sorted by
+    ``key`` within each task so every file covers a narrow key range for later
+    range pruning."""
+    out = rows.hint("rebalance", column)
+    return out.sortWithinPartitions(column, key) if key else out.sortWithinPartitions(column)
+
+
 def write_list_partitioned(
     df: DataFrame,
     target: str,
@@ -91,7 +102,7 @@ def write_list_partitioned(
         data = df.withColumn(PART, list_partition(F.col(column) if isinstance(column, str) else column, values))
     location = location or new_location(spark, target)
     create_target(spark, target, data.schema, location)
-    insert(data, target)
+    insert(clustered(data), target)
     return target
 
 
