@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,6 +12,17 @@ from spanload.operators.replay import replay_events
 from spanload.streaming.publish import publish_version, table_exists
 
 
+# The event log is partitioned by a hash of the upper-cased key into this many
+# buckets; the list of buckets a batch touches is at most this long.
+LOG_BUCKETS = 256
+BUCKET = "key_bucket"
+
+
+def key_bucket(key: Column) -> Column:
+    """The log bucket of a key, the same for every spelling of it."""
+    return F.pmod(F.xxhash64(F.upper(key)), F.lit(LOG_BUCKETS)).cast("int")
+
+
 def replay_stream(
     spark: SparkSession,
     base: DataFrame,
@@ -36,10 +47,25 @@ def replay_stream(
         publish_version(spark, base, table, state_root, "initial")
     stream = spark.readStream.schema(events_schema).parquet(events_path).dropDuplicates(["event_id"])
 
+    logged_schema = T.StructType(events_schema.fields + [T.StructField(BUCKET, T.IntegerType(), True)])
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{log_root}/batch_id={batch_id}/{uuid.uuid4().hex[:8]}")
-        logged = spark.read.schema(events_schema).parquet(f"{log_root}/*/*").dropDuplicates(["event_id"])
-        touched = batch.where(F.col(key).isNotNull()).select(F.upper(key).alias("_k")).distinct()
+        written = f"{log_root}/batch_id={batch_id}/{uuid.uuid4().hex[:8]}"
+        rows = batch.where(F.col(key).isNotNull()).withColumn(BUCKET, key_bucket(F.col(key)))
+        rows.sortWithinPartitions(BUCKET).write.parquet(written)
+        # The rest reads the copy just written, so the batch is computed once.
+        # Log files are sorted by key bucket, so the bucket filter below reaches
+        # the Parquet scan and skips row groups of keys this batch did not touch.
+        mine_now = spark.read.schema(logged_schema).parquet(written)
+        buckets = sorted(r[0] for r in mine_now.select(BUCKET).distinct().collect())
+        logged = (
+            spark.read.schema(logged_schema)
+            .parquet(f"{log_root}/*/*")
+            .where(F.col(BUCKET).isin(buckets))
+            .drop(BUCKET)
+            .dropDuplicates(["event_id"])
+        )
+        touched = mine_now.select(F.upper(key).alias("_k")).distinct()
         history = logged.join(touched, F.upper(logged[key]) == touched["_k"], "left_semi")
         spark.catalog.refreshTable(table)
         current = spark.table(table)
