@@ -22,6 +22,7 @@ def copy_stream(
     checkpoint: str,
     part: Callable[[DataFrame], Column],
     max_files_per_trigger: int | None = None,
+    spread: int = 8,
 ) -> DataFrame:
     """Copies every file that has arrived at ``source_path`` into ``target_path``,
     fitted by name to ``target_schema`` (row_id NULL) and partitioned by
@@ -30,12 +31,20 @@ def copy_stream(
     The file sink commits each micro-batch in its log, and the checkpoint
     records which source files were taken, so a stopped copy resumes without
     losing or repeating rows. Readers of ``target_path`` see committed batches only.
+
+    Adaptive execution does not run in streaming, so each micro-batch is
+    repartitioned on (part_num, a hash of the row modulo ``spread``): a batch
+    writes at most about ``spread`` files per partition instead of one per input
+    task, and a heavy partition is written by ``spread`` tasks, not one.
     """
     reader = spark.readStream.schema(source_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(source_path)
     shaped = rows.select(*target_columns(rows, target_schema), part(rows).cast("int").alias(PART))
+    atomic = [f.name for f in shaped.schema.fields if not isinstance(f.dataType, (T.MapType, T.ArrayType, T.StructType))]
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in atomic]), F.lit(spread)) if atomic else F.lit(0)
+    shaped = shaped.repartition(F.col(PART), salt)
     query = (
         shaped.writeStream.format("parquet")
         .option("path", target_path)
