@@ -55,3 +55,22 @@ def test_progress_stream_counts_each_line_once(spark):
     ).parquet(src)
     again = progress_stream(spark, src, schema, table, f"{where}/v", f"{where}/ck").collect()
     assert [tuple(r) for r in again] == [(9, 2, 11, t + dt.timedelta(hours=1))]
+
+
+def test_copy_stream_carries_nested_payloads_and_spreads_a_hot_partition(spark):
+    where = new_location(spark, "copy_nested")
+    src = f"{where}/in"
+    rows = [(i, {"k": str(i)}, [i, None]) for i in range(200)] + [(999, None, None)]
+    spark.createDataFrame(rows, "id long, attrs map<string,string>, tags array<long>").write.parquet(src)
+    schema = spark.read.parquet(src).schema
+    target = spark.createDataFrame([], "id long, attrs map<string,string>, tags array<long>, row_id string, part_num int").schema
+
+    def part(rows):
+        return F.when(rows["id"] < 999, F.lit(1)).otherwise(F.lit(0))  # all but one row in partition 1
+
+    out = copy_stream(spark, src, schema, target, f"{where}/out", f"{where}/ck", part, spread=4)
+    got = out.collect()
+    assert sorted((r["id"], r["part_num"]) for r in got) == sorted((r[0], 0 if r[0] == 999 else 1) for r in rows)
+    assert {r["id"]: r["attrs"] for r in got}[5] == {"k": "5"}
+    hot_files = [f for f in out.inputFiles() if "part_num=1" in f]
+    assert 1 <= len(hot_files) <= 4
