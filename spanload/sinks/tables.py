@@ -178,16 +178,31 @@ def exchange_partition(spark: SparkSession, target: str, part: int, staged: str
         else spark.createDataFrame([], table_schema(spark, target))
     )
     displaced = displaced.select(*table_schema(spark, target).fieldNames())
-    if staged is None:
-        spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION (`{PART}` = {int(part)})")
-    elif old is None:
-        spark.sql(f"ALTER TABLE {target} ADD PARTITION (`{PART}` = {int(part)}) LOCATION '{staged}'")
-    else:
-        spark.sql(f"ALTER TABLE {target} PARTITION (`{PART}` = {int(part)}) SET LOCATION '{staged}'")
+    _point_partition(spark, target, part, staged, exists=old is not None)
     spark.catalog.refreshTable(target)
     return displaced
 
 
+def swap_partitions(spark: SparkSession, target: str, staged: dict[int, str | None]) -> None:
+    """Points each listed partition at its staged folder (None empties it), with
+    one catalog listing before and one cache refresh after, for loads that swap
+    many partitions and do not need the displaced rows."""
+    existing = partitions(spark, target)
+    for part in sorted(staged):
+        _point_partition(spark, target, part, staged[part], exists=part in existing)
+    spark.catalog.refreshTable(target)
+
+
+def _point_partition(spark: SparkSession, target: str, part: int, staged: str | None, exists: bool) -> None:
+    spec = f"PARTITION (`{PART}` = {int(part)})"
+    if staged is None:
+        spark.sql(f"ALTER TABLE {target} DROP IF EXISTS {spec}")
+    elif not exists:
+        spark.sql(f"ALTER TABLE {target} ADD {spec} LOCATION '{staged}'")
+    else:
+        spark.sql(f"ALTER TABLE {target} {spec} SET LOCATION '{staged}'")
+
+
 def write_side_table(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """Writes a report or quarantine table below the shared folder and returns it as read back."""
     path = new_location(spark, label)
