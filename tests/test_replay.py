@@ -4,12 +4,14 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from bags import bag, diff
 from brute import replay
 from spanload.jobs.streams import param_event_replay_stream
 from spanload.operators.replay import replay_events
 from spanload.sources.tables import read_table
+from spanload.streaming.replay import LOG_BUCKETS, key_bucket
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -73,3 +75,10 @@ def test_stream_over_several_batches_with_late_events(spark):
         got = replay_stream(spark, base, f"{where}/in", schema, table, f"{where}/state", f"{where}/ck").collect()
         want = replay(base_rows, [(r[0], T0 + dt.timedelta(minutes=r[1]), r[2], r[3], r[4]) for r in seen])
         assert bag(got) == bag(want), diff(bag(got), bag(want))
+
+
+def test_log_bucket_ignores_key_spelling(spark):
+    df = spark.createDataFrame([("done_x",), ("DONE_X",), ("Done_X",), ("other",)], "name string")
+    got = [r[0] for r in df.select(key_bucket(F.col("name"))).collect()]
+    assert got[0] == got[1] == got[2]
+    assert all(0 <= b < LOG_BUCKETS for b in got)
