@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanload.llm import packing, token_files
+from spanload.llm import contamination, language, packing, quality, token_files
 from spanload.llm.tokens import vocabulary
 from spanload.sources.tables import read_table
 from spanload.workspace import new_location
@@ -24,3 +24,39 @@ def packed_corpus(spark: SparkSession, root: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept from learning, by a checksum of its id; never for a null id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of those whose language is known."""
+    docs = read_table(spark, root, "documents")
+    dictionaries = language.learn_dictionaries(docs.where(~_held_out(4, 2)))
+    guessed = docs.select("doc_id", _held_out(4, 2).alias("held_out"), language.identify(F.col("text"), dictionaries).alias("g"))
+    return guessed.select("doc_id", "held_out", F.col("g.lang").alias("lang_pred"), "g.score", "g.margin", "g.accepted")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document, learnt from four fifths of the labels; 1 is predicted from a score of 0.3."""
+    docs = read_table(spark, root, "documents")
+    labels = read_table(spark, root, "labels").where(~_held_out(5, 0))
+    rated = docs.select("doc_id", _held_out(5, 0).alias("held_out"), quality.score(F.col("text"), quality.learn_ranking(docs, labels)).alias("score"))
+    return rated.withColumn("predicted", (F.col("score") >= quality.CUTOFF_SCORE).cast("int"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items, which items those
+    are (as a checksum of their sorted ids), and whether that spoils the document."""
+    docs, items = read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
+    found = docs.select("doc_id", contamination.passages(F.col("text"), items).alias("f"))
+    return found.select(
+        "doc_id",
+        "f.n_words",
+        contamination.hit_words(F.col("f.runs")).alias("n_hit"),
+        F.size("f.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("f.items", ","), 256).alias("items_sha256"),
+        contamination.is_contaminated(F.col("f")).alias("contaminated"),
+    )
