@@ -10,16 +10,14 @@ from __future__ import annotations
 
 import functools
 import os
-import re
+import struct
 from collections.abc import Callable
 
-import numpy as np
-
 #: The words whose ids a Python worker remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
-#: White space beside white space, or a control character that only some libraries take for a blank.
-UNSURE_BLANKS = re.compile(r"\s\s|[\x1c-\x1f\x85]")
+#: Control characters that only some libraries take for white space.
+UNSURE_BLANKS = "\x1c\x1d\x1e\x1f\x85"
 
 
 def _byte_letters() -> dict[int, str]:
@@ -33,8 +31,13 @@ def _byte_letters() -> dict[int, str]:
 BYTE_LETTERS = _byte_letters()
 
 
+def as_bytes(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Words(dict):
-    """Ids of each word met so far, as little-endian unsigned 32-bit integers."""
+    """The ids of each word met so far."""
 
     def __init__(self, encode: Callable[[str], bytes]):
         self.encode = encode
@@ -63,7 +66,7 @@ class Encoder:
 
     def whole(self, text: str) -> bytes:
         """The ids by the library alone."""
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _letters(self, word: str, before: str) -> bytes | None:
         """The ids of a word of Latin letters, which the model can take as it is."""
@@ -72,11 +75,11 @@ class Encoder:
         if not word.isalpha() or max(word) >= "ɐ":
             return None
         letters = before + word.encode().decode("latin-1").translate(BYTE_LETTERS)
-        return np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
+        return as_bytes([t.id for t in self.model.tokenize(letters)])
 
     def _word(self, word: str) -> bytes:
-        if word[-1:] in tuple(".,;:!?") and word[:-1].isalpha():
-            return self.words[word[:-1]] + self.words[word[-1]] if len(word) > 1 else self.whole(word)
+        if word[:-1].isalpha() and word[-1] in ".,;:!?":
+            return self.words[word[:-1]] + self.words[word[-1]]
         return self._letters(word, "") or self.whole(word)
 
     def _spaced_word(self, word: str) -> bytes:
@@ -84,7 +87,7 @@ class Encoder:
         if "\n" in word:
             first, *lines = word.split("\n")
             return self.spaced_words[first] + b"".join(self.newline + self.words[x] for x in lines)
-        if word[-1:] in tuple(".,;:!?") and word[:-1].isalpha():
+        if word[:-1].isalpha() and word[-1] in ".,;:!?":
             return self.spaced_words[word[:-1]] + self.words[word[-1]]
         return self._letters(word, BYTE_LETTERS[32]) or self.whole(" " + word)
 
@@ -93,10 +96,10 @@ class Encoder:
         if not text:
             return b""
         if self.drops_blanks:
-            if UNSURE_BLANKS.search(text) and re.search("[\x1c-\x1f\x85]", text):
+            if any(c in text for c in UNSURE_BLANKS):
                 return self.whole(text)
             return b"".join(map(self.words.__getitem__, text.split()))
-        if UNSURE_BLANKS.search(text):
+        if len(" ".join(text.split())) < len(text):  # white space beside white space, or at an end
             return self.whole(text)
         first, *rest = text.split(" ")
         lines = first.split("\n")
