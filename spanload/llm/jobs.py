@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanload.llm import contamination, language, packing, quality, token_files
+from spanload.llm import contamination, fingerprints, language, licenses, packing, pages, quality, secrets, token_files
 from spanload.llm.tokens import vocabulary
 from spanload.sources.tables import read_table
 from spanload.workspace import new_location
@@ -60,3 +60,48 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("f.items", ","), 256).alias("items_sha256"),
         contamination.is_contaminated(F.col("f")).alias("contaminated"),
     )
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """The secrets in every document: how many of each kind, and where, also as a checksum of the base kinds."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.record(docs))
+    base = secrets.listed(F.filter("found", lambda f: f["kind"].isin("assign", "access", "hex")))
+    return found.select(
+        "doc_id",
+        *[secrets.count_of(F.col("found"), kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(base, 256).alias("base_sha256"),
+        secrets.listed(F.col("found")).alias("spans"),
+    )
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licence texts and notices that documents, or whole lines of them, consist of."""
+    return licenses.find_licenses(read_table(spark, root, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version of it, whose last third is
+    the beginning of the next document, with how alike they are."""
+    docs = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = fingerprints.with_next(docs.withColumn("sketch", fingerprints.sketch(F.col("text"))), "doc_id", ["text", "sketch"])
+    n = F.length("text")
+    cut = F.floor(n / 3).cast("int")
+    edited = F.concat(F.left("text", n - cut), F.left(F.coalesce("next_text", F.lit("")), cut))
+    rows = rows.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "sketch", "next_sketch")
+    rows = rows.withColumn("edited_sketch", fingerprints.sketch(F.col("edited")))
+    return rows.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.as_text(F.col("sketch")).alias("fingerprint"),
+        fingerprints.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
+        F.coalesce(fingerprints.likeness(F.col("sketch"), F.col("next_sketch")), F.lit(0.0)).alias("near_next"),
+    )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    found = read_table(spark, root, "pages").select("page_id", "url", pages.extract(F.col("html")).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
