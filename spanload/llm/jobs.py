@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanload.llm import contamination, fingerprints, language, licenses, packing, pages, quality, secrets, token_files
+from spanload.llm import (
+    contamination,
+    fingerprints,
+    language,
+    licenses,
+    near_duplicates,
+    packing,
+    pages,
+    quality,
+    secrets,
+    token_files,
+)
 from spanload.llm.tokens import vocabulary
 from spanload.sources.tables import read_table
 from spanload.workspace import new_location
@@ -105,3 +116,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     found = read_table(spark, root, "pages").select("page_id", "url", pages.extract(F.col("html")).alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to, named by its smallest doc_id."""
+    return near_duplicates.duplicate_classes(read_table(spark, root, "documents"))
