@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text that reads as a counter: optional sign and at least one digit, after trimming blanks.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def bucket_number(cum: str, total: str, n: int) -> Column:
@@ -56,6 +56,11 @@ def counter_problem(value: Column) -> Column:
     )
 
 
+def row_digest(columns: list[str]) -> Column:
+    """A 64-bit hash of whole rows, nested values and the places of NULLs included; equal rows have equal digests."""
+    return F.xxhash64(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}))
+
+
 def utf8_bytes(value: Column) -> Column:
     """Number of UTF-8 bytes of a string; NULL counts as 0."""
     return F.coalesce(F.octet_length(value), F.lit(0)).cast("long")

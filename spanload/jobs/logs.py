@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanload.operators.logs import chunk_summary, distinct_lines, is_start, test_mismatches
@@ -64,7 +64,7 @@ HAVING (bool_or(level = 'INFO' AND starts_with(message, 'Started')) OR count(*)
 def run_history(spark: SparkSession, root: str) -> DataFrame:
     """One summary row per load request: chunks started and finished, rows, errors, outcome."""
     req = read_table(spark, root, "load_requests").select("request_id", "proc")
-    lines = distinct_lines(_log(spark, root)).where(F.col("request_id").isNotNull())
+    lines = distinct_lines(_log(spark, root), F.col("request_id").isNotNull())
     success = F.col("level") == "SUCCESS"
     per_chunk = lines.groupBy("request_id", "part_num").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -127,7 +127,7 @@ FROM load_requests r LEFT JOIN a USING (request_id) LEFT JOIN b USING (request_i
 
 def error_digest(spark: SparkSession, root: str) -> DataFrame:
     """Errors per day and error code, with the number of requests affected."""
-    lines = distinct_lines(_log(spark, root)).where(F.col("level") == "ERROR")
+    lines = distinct_lines(_log(spark, root), F.col("level") == "ERROR")
     return lines.groupBy(
         F.to_date("logged_at").alias("day"), F.substring_index("message", ":", 1).alias("code")
     ).agg(F.count(F.lit(1)).alias("errors"), F.countDistinct("request_id").cast("long").alias("requests"))
@@ -164,13 +164,13 @@ HAVING count(*) FILTER (WHERE request_id IS NULL OR request_id NOT IN (SELECT re
 """
 
 
-def _success_timings(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_lines(_log(spark, root)).where(F.col("level") == "SUCCESS")
+def _success_timings(spark: SparkSession, root: str, usable: Column) -> DataFrame:
+    return distinct_lines(_log(spark, root), (F.col("level") == "SUCCESS") & usable)
 
 
 def load_throughput_daily(spark: SparkSession, root: str) -> DataFrame:
     """Rows written and rows per second per day and loading mode."""
-    lines = _success_timings(spark, root).where(F.col("row_count").isNotNull() & (F.col("elapsed_ms") > 0))
+    lines = _success_timings(spark, root, F.col("row_count").isNotNull() & (F.col("elapsed_ms") > 0))
     daily = lines.groupBy(F.to_date("logged_at").alias("day"), "logger").agg(
         F.count(F.lit(1)).alias("chunks"),
         F.sum("row_count").cast("long").alias("rows_written"),
@@ -188,7 +188,7 @@ FROM {_LOG_SQL} WHERE level = 'SUCCESS' AND row_count IS NOT NULL AND elapsed_ms
 
 def chunk_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and tail chunk durations per loading mode (rank error below 0.01%)."""
-    lines = _success_timings(spark, root).where(F.col("elapsed_ms").isNotNull())
+    lines = _success_timings(spark, root, F.col("elapsed_ms").isNotNull())
     q = lines.groupBy("logger").agg(
         F.count(F.lit(1)).alias("lines"),
         F.percentile_approx("elapsed_ms", [0.5, 0.95, 0.99], 10000).alias("q"),
@@ -198,7 +198,7 @@ def chunk_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def chunk_duration_model(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares line elapsed_ms = intercept + slope * row_count over chunk success lines."""
-    lines = _success_timings(spark, root).where(F.col("row_count").isNotNull() & F.col("elapsed_ms").isNotNull())
+    lines = _success_timings(spark, root, F.col("row_count").isNotNull() & F.col("elapsed_ms").isNotNull())
     y, x = F.col("elapsed_ms").cast("double"), F.col("row_count").cast("double")
     fit = lines.agg(
         F.count(F.lit(1)).alias("training_rows"),

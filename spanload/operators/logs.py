@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A verification line: round number, source count and target count.
-TEST_LINE = r"^Test#:([0-9]+) -> Source:([0-9]+) Target:([0-9]+)$"
+TEST_LINE = r"^Test#:([0-9]+) -> Source:([0-9]+) Target:([0-9]+)\z"
 
 
-def distinct_lines(log: DataFrame) -> DataFrame:
-    """Each log_id once; a line written twice is an exact copy."""
-    return log.dropDuplicates(["log_id"])
+def distinct_lines(log: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Each log_id once, of the ``wanted`` lines if given. A line written twice is an exact
+    copy, so unwanted lines go first and only the others are shuffled."""
+    return (log if wanted is None else log.where(wanted)).dropDuplicates(["log_id"])
 
 
 def is_start(level: str = "level", message: str = "message") -> Column:
@@ -29,7 +30,7 @@ def latest(value: Column, cond: Column | None = None) -> Column:
 def chunk_summary(log: DataFrame) -> DataFrame:
     """One row per (request_id, part_num) with non-NULL parts: started, succeeded,
     error lines, last error message, last level and time, and line count."""
-    lines = distinct_lines(log).where(F.col("request_id").isNotNull() & F.col("part_num").isNotNull())
+    lines = distinct_lines(log, F.col("request_id").isNotNull() & F.col("part_num").isNotNull())
     err = F.col("level") == "ERROR"
     return lines.groupBy("request_id", "part_num").agg(
         F.max(is_start()).alias("started"),
@@ -44,7 +45,7 @@ def chunk_summary(log: DataFrame) -> DataFrame:
 
 def test_mismatches(log: DataFrame) -> DataFrame:
     """Verification lines whose source and target counts differ."""
-    lines = distinct_lines(log).where(F.col("logger").startswith("LOADER.TEST:") & F.col("message").rlike(TEST_LINE))
+    lines = distinct_lines(log, F.col("logger").startswith("LOADER.TEST:") & F.col("message").rlike(TEST_LINE))
     parsed = lines.select(
         "log_id",
         "logged_at",

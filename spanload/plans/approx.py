@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spanload.workspace import scratch_root
+
 
 def _summaries(key: str, counters: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -52,12 +54,11 @@ def heavy_hitters(df: DataFrame, key: str, share: float, error: float) -> DataFr
             T.StructField("_total", T.BooleanType(), False),
         ]
     )
-    summaries = df.select(key).mapInPandas(_summaries(key, counters), schema)
-    merged = summaries.groupBy("_total", key).agg(F.sum("_count").alias("_count"))
-    # The non-NULL row total is a scalar subquery (a codegen count of the key
-    # column, evaluated once and inlined as a value), so no window gathers the
-    # candidates into one task and the Python summaries run once.
-    total = df.where(F.col(key).isNotNull()).agg(F.count(F.lit(1))).scalar()
-    return merged.where(~F.col("_total") & (F.col("_count") >= F.lit(share) * total)).select(
+    # Python would turn a column of integers with NULLs into floats, so NULLs go first.
+    summaries = df.where(F.col(key).isNotNull()).select(key).mapInPandas(_summaries(key, counters), schema)
+    scratch_root(df.sparkSession)
+    merged = summaries.groupBy("_total", key).agg(F.sum("_count").alias("_count")).checkpoint()
+    total = merged.where("_total").first()
+    return merged.where(~F.col("_total") & (F.col("_count") >= F.lit(share * (total["_count"] if total else 0)))).select(
         key, F.col("_count").cast("long").alias("approx_count")
     )

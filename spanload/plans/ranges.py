@@ -242,10 +242,6 @@ class RangePlan:
         return self
 
 
-# A boundary zone larger than the zone size is split again before its exact
-# pass; each level divides it by up to DEFAULT_ZONES, so a few levels suffice
-# for any table.
-MAX_SPLIT_LEVELS = 4
 
 
 @dataclass(frozen=True)
@@ -285,7 +281,7 @@ class KeyProfile:
         keycol = F.col(self.key)
         self.keyed = df.where(keycol.isNotNull()).select(keycol.alias(self.key), _weight_column(weight).alias("_w"))
         quantiles = is_quantile_type(self.dtype) and zones > 1
-        coarse = quantile_column(self.key, min(zones, COARSE_ZONES)).alias("q")
+        coarse = quantile_column(self.key, min(zones, COARSE_ZONES) if rows_per_zone > 1 else zones).alias("q")
         first = self.keyed.agg(*self._stats(), *([coarse] if quantiles else [])).first()
         if zones < 2:
             cuts = []
@@ -370,7 +366,7 @@ class KeyProfile:
         level, until boundary zones are small or hold a single key. Splits are
         kept, so later plans on this profile reuse them."""
         zones = list(self.zones)
-        for _ in range(MAX_SPLIT_LEVELS):
+        while True:
             _, boundary = self._classify(zones, n)
             big = [z for z, _ in boundary if z.rows > self.rows_per_zone and z.lo != z.hi]
             todo = [z for z in big if id(z) not in self._splits]
@@ -422,8 +418,10 @@ class KeyProfile:
         )
 
     def approx_plan(self, n: int) -> RangePlan:
-        """A plan cut from the zone totals alone: no further pass over the data.
+        """A plan cut from zone totals alone, without ordering any keys.
 
+        A profile with fewer than 16 zones for each range is first cut anew at
+        finer quantiles, so the balance is the same for tables of any size.
         Zones are merged greedily, each range aiming at the remaining weight
         divided by the remaining ranges. Weights are exact; each range is off
         its target by at most about one zone (total / zones), or by the weight
@@ -431,6 +429,8 @@ class KeyProfile:
         """
         if n < 1:
             raise ValueError("n must be at least 1")
+        if self.rows_per_zone > 1 and len(self.zones) < 16 * n:
+            return KeyProfile(self.keyed, self.key, "_w", 16 * n, rows_per_zone=1).approx_plan(n)
         ranges = []
         remaining = self.total
         zones = list(self.zones)

@@ -74,7 +74,7 @@ def sampled_cuts(keyed: DataFrame, key: str, rows: int, wanted: int) -> list:
         return []
     target = 64 * wanted
     fraction = min(1.0, target / rows)
-    sample = sorted(r[0] for r in keyed.select(key).sample(False, fraction, seed=17).limit(2 * target).collect())
+    sample = sorted(r[0] for r in keyed.select(key).sample(False, fraction, seed=17).collect())
     step = max(1, len(sample) // wanted)
     return sorted(set(v for v in sample[step - 1 :: step] if v is not None))
 
@@ -114,28 +114,3 @@ def zone_of(key: Column, cuts: Sequence, dtype: T.DataType) -> Column:
         return F.when(key <= lits[mid], tree(lo, mid)).otherwise(tree(mid + 1, hi))
 
     return tree(0, len(cuts)).cast("int")
-
-
-def zone_filter(key: Column, cuts: Sequence, dtype: T.DataType, zone_ids: Sequence[int]) -> Column:
-    """A predicate keeping the keys of the given zones, as plain range comparisons
-    (adjacent zones merged into one interval) so that it reaches the Parquet
-    scan as pushed filters."""
-    lits = [_literal(c, dtype) for c in cuts]
-    runs: list[list[int]] = []
-    for z in sorted(set(zone_ids)):
-        if runs and z == runs[-1][1] + 1:
-            runs[-1][1] = z
-        else:
-            runs.append([z, z])
-    cond = None
-    for first, last in runs:
-        part = None
-        if first > 0:
-            part = key > lits[first - 1]
-        if last < len(lits):
-            upper = key <= lits[last]
-            part = upper if part is None else (part & upper)
-        if part is None:
-            part = key.isNotNull()
-        cond = part if cond is None else (cond | part)
-    return cond if cond is not None else F.lit(False)
