@@ -41,6 +41,7 @@ def extent_overlap_check(spark: SparkSession, root: str) -> DataFrame:
         "block_id",
         (F.col("block_id") + F.col("blocks") - 1).alias("last_block"),
         F.concat_ws(".", "owner", "segment_name").alias("segment"),
+        F.struct("block_id", "owner", "segment_name", "partition_name", "extent_id").alias("place"),
         F.explode(
             F.sequence(F.floor(F.col("block_id") / w), F.floor((F.col("block_id") + F.col("blocks") - 1) / w))
         ).alias("bucket"),
@@ -51,7 +52,7 @@ def extent_overlap_check(spark: SparkSession, root: str) -> DataFrame:
         b,
         (F.col("a.relative_fno") == F.col("b.relative_fno"))
         & (F.col("a.bucket") == F.col("b.bucket"))
-        & (F.col("a.block_id") < F.col("b.block_id"))
+        & (F.col("a.place") < F.col("b.place"))
         & (F.col("b.block_id") <= F.col("a.last_block")),
     )
     first_shared = F.greatest(F.col("a.block_id"), F.col("b.block_id"))
@@ -68,7 +69,9 @@ EXTENT_OVERLAP_CHECK_SQL = """
 SELECT a.relative_fno, a.block_id AS block_a, b.block_id AS block_b,
        a.owner || '.' || a.segment_name AS segment_a, b.owner || '.' || b.segment_name AS segment_b
 FROM seg_extents a JOIN seg_extents b
-  ON a.relative_fno = b.relative_fno AND a.block_id < b.block_id AND b.block_id <= a.block_id + a.blocks - 1
+  ON a.relative_fno = b.relative_fno AND b.block_id <= a.block_id + a.blocks - 1
+ AND (a.block_id, a.owner, a.segment_name, coalesce(a.partition_name, ''), a.extent_id)
+   < (b.block_id, b.owner, b.segment_name, coalesce(b.partition_name, ''), b.extent_id)
 """
 
 

@@ -26,12 +26,13 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def create_target(spark: SparkSession, name: str, schema: T.StructType, location: str, column: str = PART) -> str:
-    """Creates an empty external Parquet table partitioned by ``column`` at ``location``."""
+def create_target(spark: SparkSession, name: str, schema: T.StructType, location: str | None = None, column: str = PART) -> str:
+    """Creates an empty Parquet table partitioned by ``column`` at ``location``, or else in the warehouse."""
+    at = f" LOCATION '{location}'" if location else ""
     if column not in schema.fieldNames():
         schema = T.StructType(schema.fields + [T.StructField(column, T.IntegerType(), True)])
     spark.sql(
-        f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet PARTITIONED BY (`{column}`) LOCATION '{location}'"
+        f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet PARTITIONED BY (`{column}`){at}"
     )
     return name
 
@@ -100,7 +101,6 @@ def write_list_partitioned(
         data = df
     else:
         data = df.withColumn(PART, list_partition(F.col(column) if isinstance(column, str) else column, values))
-    location = location or new_location(spark, target)
     create_target(spark, target, data.schema, location)
     insert(clustered(data), target)
     return target

@@ -15,6 +15,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spanload.plans.ranges import KeyProfile, RangePlan
 
@@ -57,15 +58,16 @@ def plan_jdbc(
     """A balanced plan of ``key`` for a JDBC table. The key column alone is read,
     split into ``parallel`` equal-width strides between its pushed-down
     minimum and maximum, and profiled in Spark."""
-    bounds = spark.read.jdbc(url, table, properties=properties).agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    if bounds["lo"] is None:
-        keys = spark.read.jdbc(url, table, properties=properties).select(key)
-    else:
-        keys = spark.read.jdbc(
-            url, table, column=key, lowerBound=bounds["lo"], upperBound=bounds["hi"] + 1,
-            numPartitions=parallel, properties=properties,
-        ).select(key)
-    return KeyProfile(keys, key).plan(n)
+    whole = spark.read.jdbc(url, table, properties=properties).select(key)
+    lo, hi = whole.agg(F.min(key), F.max(key)).first()
+    return KeyProfile(whole if lo is None or not can_stride(whole.schema[key].dataType) else spark.read.jdbc(
+        url, table, column=key, lowerBound=str(lo), upperBound=str(hi), numPartitions=parallel, properties=properties
+    ).select(key), key).plan(n)
+
+
+def can_stride(dtype: T.DataType) -> bool:
+    """Whether Spark can split a JDBC read into strides of a key of this type; text is read in one piece."""
+    return isinstance(dtype, (T.NumericType, T.DateType, T.TimestampType))
 
 
 def scan_chunked(

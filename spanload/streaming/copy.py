@@ -21,8 +21,8 @@ def copy_stream(
     target_path: str,
     checkpoint: str,
     part: Callable[[DataFrame], Column],
-    max_files_per_trigger: int | None = None,
-    spread: int = 8,
+    max_files_per_trigger: int = 1000,
+    spread: int | None = None,
 ) -> DataFrame:
     """Copies every file that has arrived at ``source_path`` into ``target_path``,
     fitted by name to ``target_schema`` (row_id NULL) and partitioned by
@@ -35,12 +35,12 @@ def copy_stream(
     Adaptive execution does not run in streaming, so each micro-batch is
     repartitioned on (part_num, a hash of the row modulo ``spread``): a batch
     writes at most about ``spread`` files per partition instead of one per input
-    task, and a heavy partition is written by ``spread`` tasks, not one.
+    task, and a heavy partition is written by ``spread`` tasks, not one. Without
+    a value it follows ``spark.sql.shuffle.partitions``. A batch takes at most
+    ``max_files_per_trigger`` new files, so a backlog is copied in steps.
     """
-    reader = spark.readStream.schema(source_schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.parquet(source_path)
+    spread = spread or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = spark.readStream.schema(source_schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_path)
     shaped = rows.select(*target_columns(rows, target_schema), part(rows).cast("int").alias(PART))
     atomic = [f.name for f in shaped.schema.fields if not isinstance(f.dataType, (T.MapType, T.ArrayType, T.StructType))]
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in atomic]), F.lit(spread)) if atomic else F.lit(0)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spanload.streaming.publish import publish_version
+from spanload.streaming.publish import publish_version, restore_table
 
 
 def progress_stream(
@@ -17,7 +17,8 @@ def progress_stream(
 
     Redelivered lines are dropped by log_id in the stream's state, chunk totals
     are kept as streaming aggregation state, and each micro-batch publishes a
-    new version of the table, so a restart neither loses nor double-counts.
+    new version of the table, so a restart neither loses nor double-counts, even
+    if the catalog has forgotten the table.
     """
     lines = spark.readStream.schema(log_schema).parquet(log_path)
     ok = lines.where((F.col("level") == "SUCCESS") & F.col("request_id").isNotNull())
@@ -44,7 +45,7 @@ def progress_stream(
         .start()
     )
     query.awaitTermination()
-    if not spark.catalog.tableExists(table):
+    if not restore_table(spark, table, root):
         empty = spark.createDataFrame(
             [], "request_id bigint, chunks_succeeded bigint, rows_loaded bigint, last_success_at timestamp_ntz"
         )

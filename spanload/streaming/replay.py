@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spanload.operators.replay import replay_events
-from spanload.streaming.publish import publish_version, table_exists
+from spanload.streaming.publish import publish_version, restore_table
 
 
 # The event log is partitioned by a hash of the upper-cased key into this many
@@ -43,9 +43,9 @@ def replay_stream(
     """
     log_root = f"{root.rstrip('/')}/events"
     state_root = f"{root.rstrip('/')}/state"
-    if not table_exists(spark, table):
+    if not restore_table(spark, table, state_root):
         publish_version(spark, base, table, state_root, "initial")
-    stream = spark.readStream.schema(events_schema).parquet(events_path).dropDuplicates(["event_id"])
+    stream = spark.readStream.schema(events_schema).parquet(events_path)
 
     logged_schema = T.StructType(events_schema.fields + [T.StructField(BUCKET, T.IntegerType(), True)])
 
