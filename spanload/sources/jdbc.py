@@ -60,9 +60,12 @@ def plan_jdbc(
     minimum and maximum, and profiled in Spark."""
     whole = spark.read.jdbc(url, table, properties=properties).select(key)
     lo, hi = whole.agg(F.min(key), F.max(key)).first()
-    return KeyProfile(whole if lo is None or not can_stride(whole.schema[key].dataType) else spark.read.jdbc(
+    if lo is None or not can_stride(whole.schema[key].dataType):
+        return KeyProfile(whole, key).plan(n)
+    strides = spark.read.jdbc(
         url, table, column=key, lowerBound=str(lo), upperBound=str(hi), numPartitions=parallel, properties=properties
-    ).select(key), key).plan(n)
+    )
+    return KeyProfile(strides.select(key), key).plan(n)
 
 
 def can_stride(dtype: T.DataType) -> bool:

@@ -75,3 +75,9 @@ def test_latency_quantile_ranks(spark, root):
             target = math.ceil(q * m)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(x - target) for x in ranks) <= max(1, 0.01 * m)
+
+
+def test_large_integers_beside_nulls_stay_exact(spark):
+    big = 2**53 + 1
+    df = spark.createDataFrame([(big,)] * 50 + [(None,)] * 5 + [(i,) for i in range(20)], "k long").coalesce(1)
+    assert [tuple(r) for r in heavy_hitters(df, "k", 0.5, 0.01).collect()] == [(big, 50)]

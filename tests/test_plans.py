@@ -184,3 +184,10 @@ def test_string_boundary_zones_are_split(spark):
     profile = KeyProfile(df, "k", zones=4, rows_per_zone=5)
     assert list(profile.plan(6).ranges) == brute.plan([(w[0], 1) for w in words], 6)
     assert any(len(sub) > 1 for sub in profile._splits.values())
+
+
+@pytest.mark.parametrize("rows", [100, 20_000])
+def test_approximate_ranges_are_balanced_at_any_size(spark, rows):
+    plan = KeyProfile(spark.range(rows), "id").approx_plan(16)
+    assert plan.k == 16 and plan.total == rows
+    assert plan.max_weight <= rows / 16 + max(1, rows * 0.01)
