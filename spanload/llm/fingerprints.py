@@ -63,13 +63,13 @@ def likeness(a: Column, b: Column, size: int = SKETCH) -> Column:
 def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Each row with ``columns`` of the row that follows it in descending order of ``key``, as ``next_<name>``.
 
-    After the last row comes the first. The key space is split into balanced ranges, each
+    After the last row comes the first. The key space is split into ranges of about equal size, each
     ordered on its own, and the first row of a range is also sent to the range before it.
     Of rows with equal keys any may come first; rows with a null key follow each other,
     and the last of them has no next.
     """
     n = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    plan = KeyProfile(rows.select(key), key).plan(n)
+    plan = KeyProfile(rows.select(key), key, zones=n, rows_per_zone=1).approx_plan(n)
     number, firsts = range_lookup(F.col(key), plan), [r[2] for r in plan.ranges]
     above = F.when(number == len(firsts), 1).otherwise(number + 1)
     place = lambda zone, extra: F.struct(zone.cast("int").alias("zone"), F.lit(extra).alias("extra"))
