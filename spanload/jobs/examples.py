@@ -3,6 +3,8 @@ is not the transaction source: balanced copies, list partitions and work lists."
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,9 @@ from spanload.jobs.planning import _plan_sql
 from spanload.load.jobs import copy_table
 from spanload.operators.shaping import filter_rows
 from spanload.plans.assign import cross_segments, range_lookup
-from spanload.plans.ranges import KeyProfile, size_profile
+from spanload.plans.ranges import KeyProfile, resolve_column, size_profile
 from spanload.sinks.tables import PART, write_list_partitioned
-from spanload.sources.tables import read_table
+from spanload.sources.tables import read_table, scan_source
 from spanload.workspace import new_name
 
 
@@ -93,3 +95,35 @@ def orders_status_work_list(spark: SparkSession, root: str) -> DataFrame:
 ORDERS_STATUS_WORK_LIST_SQL = f"""
 SELECT s.o_orderstatus, p.* FROM (SELECT DISTINCT o_orderstatus FROM orders) s, ({_plan_sql('o_orderkey', 4, table='orders')}) p
 """
+
+
+#: The order tables with the key that each is split by.
+SCHEMA_KEYS = {
+    "region": "r_regionkey",
+    "nation": "n_nationkey",
+    "customer": "c_custkey",
+    "supplier": "s_name",
+    "part": "p_name",
+    "orders": "o_orderdate",
+    "lineitem": "l_shipdate",
+}
+
+
+def order_schema_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """All order tables copied by name, each in up to 16 balanced ranges of its own key, with
+    the rows per partition of the written tables."""
+    found = {t: scan_source(spark, t, {"path": f"{root}/{t}.parquet"}) for t in SCHEMA_KEYS}
+    keys = {t: resolve_column(found[t], k) for t, k in SCHEMA_KEYS.items()}
+    counts = []
+    for table, df in found.items():
+        target = new_name(f"{table}_copy")
+        copy_table(df, target, keys[table], 16)
+        counts.append(spark.table(target).groupBy(F.lit(table).alias("table_name"), PART).agg(F.count(F.lit(1)).alias("rows_loaded")))
+    return reduce(DataFrame.union, counts)
+
+
+ORDER_SCHEMA_REFRESH_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, part_num, weight AS rows_loaded FROM ({_plan_sql(k, 16, table=t)})
+    UNION ALL SELECT '{t}', 0, count(*)::BIGINT FROM {t} WHERE {k} IS NULL HAVING count(*) > 0"""
+    for t, k in SCHEMA_KEYS.items()
+)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bags import bag
+from spanload.load.keyless import load_by_position
 from spanload.load.jobs import copy_table, load_partition, load_table, restart_chunks
 from spanload.operators.shaping import project_to_target
 from spanload.plans.ranges import KeyProfile
@@ -138,3 +139,15 @@ def test_copy_table_creates_partitioned_target(spark):
     src = _source(spark)
     res = copy_table(src, new_name("copy"), "id", 3, "append", "status = 'F'")
     assert sum(r["rows_loaded"] for r in res.audit.collect()) == src.where("status = 'F'").count()
+
+
+@pytest.mark.parametrize("rows", [0, 5, 16, 1003])
+def test_chunks_by_position_are_even(spark, rows):
+    src = spark.range(rows).selectExpr("if(id % 3 = 0, null, 7L) as id").repartition(5)
+    target = new_name("keyless")
+    copy_table(spark.range(3), target, "id", 2)
+    load_by_position(src, target, 16)
+    sizes = {r.part_num: r["count"] for r in spark.table(target).groupBy("part_num").count().collect()}
+    assert sum(sizes.values()) == rows and sorted(sizes) == list(range(1, min(rows, 16) + 1))
+    assert not sizes or max(sizes.values()) - min(sizes.values()) <= 1
+    assert spark.table(target).where("id is null").count() == (rows + 2) // 3
