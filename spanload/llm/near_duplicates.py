@@ -5,8 +5,9 @@ weighted by how often they occur. ProbMinHash estimates it: each shingle is a Po
 process whose arrivals, faster for larger weights, land in random slots, and the first
 arrival in a slot stays there; a shingle is dropped as soon as its next arrival comes
 too late for every slot. Texts with four equal slots in a row share a bucket. In each
-bucket all texts are compared with two of them, so work grows with the bucket and not
-with its square, and the buckets of other slots compare them with others.
+bucket all texts are first compared with two of them, which links most of what belongs
+together. Only texts of a bucket that are still apart are then compared with each other,
+in blocks and by their slots, and those that look alike by their shingles.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ SIMILARITY = 0.8
 BANDS, BAND_SLOTS = 16, 4
 #: Shingles that are hashed together; they bound a task's memory.
 GROUP_SHINGLES = 400_000
+#: Texts of a bucket that are compared at once with as many others.
+BLOCK_TEXTS = 2000
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -103,10 +106,11 @@ def _schema(*fields: tuple[str, T.DataType]) -> tuple[T.StructType, pa.Schema]:
 
 
 def describe(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """(id, node, bands) of each document: node is a 64-bit hash of its words, equal for
-    copies; both are null for a text without words."""
+    """(id, node, bands, slots) of each document: node is a 64-bit hash of its words, equal
+    for copies, and slots its signature, 16 bits a slot; a text without words has neither
+    node nor bands."""
     long = T.LongType()
-    schema, arrow = _schema(("id", docs.schema[doc_id].dataType), ("node", long), ("bands", T.ArrayType(long)))
+    schema, arrow = _schema(("id", docs.schema[doc_id].dataType), ("node", long), ("bands", T.ArrayType(long)), ("slots", T.BinaryType()))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,23 +127,72 @@ def describe(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                 signature = signatures(np.concatenate([s[0] for s in sets]), np.concatenate([s[1] for s in sets]), owner, len(sets))
                 bands = bands_of(signature).view(np.int64)
                 signed = [None if x is None else x - (1 << 64) * (x >> 63) for x in nodes]
-                columns = [ids.slice(start, len(sets)), pa.array(signed, pa.int64()), pa.array([b if s is not None else None for b, s in zip(bands, signed)], arrow[2].type)]
+                slots = [row.tobytes() for row in signature.astype(np.uint16)]
+                columns = [ids.slice(start, len(sets)), pa.array(signed, pa.int64()), pa.array([b if s is not None else None for b, s in zip(bands, signed)], arrow[2].type), pa.array(slots, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 
     return docs.select(doc_id, text).mapInArrow(rows, schema)
 
 
-def candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs (node, other) to compare: in each bucket of a band every text with two of them,
-    the first and last in an order that differs from band to band."""
-    spread = nodes.where(F.col("node").isNotNull()).dropDuplicates(["node"]).select("node", F.explode("bands").alias("band"))
+def _texts(nodes: DataFrame) -> DataFrame:
+    return nodes.where(F.col("node").isNotNull()).dropDuplicates(["node"])
+
+
+def buckets(nodes: DataFrame) -> DataFrame:
+    """(band, low, high, texts) of each bucket with several texts: how many they are, and the
+    first and last in an order that differs from band to band."""
     rank = F.col("node").bitwiseXOR(F.xxhash64("band"))
-    ends = spread.groupBy("band").agg(F.min(rank).alias("low"), F.max(rank).alias("high")).where("low <> high")
+    spread = _texts(nodes).select("node", F.explode("bands").alias("band"))
+    return spread.groupBy("band").agg(F.min(rank).alias("low"), F.max(rank).alias("high"), F.count("node").alias("texts")).where("low <> high")
+
+
+def candidates(nodes: DataFrame, shared: DataFrame) -> DataFrame:
+    """Pairs (node, other) to compare first: in each bucket every text with the first and the last."""
+    spread = _texts(nodes).select("node", F.explode("bands").alias("band"))
     other = F.explode(F.array("low", "high")).alias("rank")
-    pairs = spread.join(ends, "band").select("node", "band", other).select("node", F.col("rank").bitwiseXOR(F.xxhash64("band")).alias("other"))
+    pairs = spread.join(shared, "band").select("node", "band", other).select("node", F.col("rank").bitwiseXOR(F.xxhash64("band")).alias("other"))
     return pairs.where("node <> other").select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct()
 
 
+def members(nodes: DataFrame, shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """(band, node, label, slots) of the texts in buckets where some were not compared yet."""
+    texts = _texts(nodes).join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"), "slots", F.explode("bands").alias("band"))
+    return texts.join(shared.where("texts > 3").select("band"), "band")
+
+
+def still_apart(inside: DataFrame, least: float) -> DataFrame:
+    """Pairs (node, other) of the same bucket with different labels, and with as many equal
+    slots as texts of similarity ``least`` have in all but one case in ten thousand.
+
+    Such a pair has a text outside the largest class of its bucket. Those texts, in blocks,
+    meet all texts, in blocks, so neither a task nor a group grows with the bucket.
+    """
+    schema, arrow = _schema(("node", T.LongType()), ("other", T.LongType()))
+    n = BANDS * BAND_SLOTS
+    enough = int(n * least - 4 * (n * least * (1 - least)) ** 0.5)
+
+    def alike(group: pa.Table) -> pa.Table:
+        node, label, minor = (group.column(c).to_numpy() for c in ("node", "label", "minor"))
+        slots = np.frombuffer(b"".join(group.column("slots").to_pylist()), np.uint16).reshape(-1, n)
+        every, found = np.flatnonzero(~minor), [np.zeros((0, 2), np.int64)]
+        others, their_labels, theirs = node[every], label[every], slots[every]
+        for k in np.flatnonzero(minor):
+            near = others[(their_labels != label[k]) & ((theirs == slots[k]).sum(axis=1) >= enough)]
+            found.append(np.stack([np.minimum(near, node[k]), np.maximum(near, node[k])], axis=1))
+        return pa.Table.from_arrays(list(np.concatenate(found).T.copy()), schema=arrow)
+
+    sizes = inside.groupBy("band", "label").count().groupBy("band")
+    sizes = sizes.agg(F.max_by("label", "count").alias("main"), F.sum("count").alias("texts"), (F.sum("count") - F.max("count")).alias("others"))
+    placed = inside.join(sizes.where("others > 0"), "band")
+    blocks = lambda count: F.ceil(F.col(count) / BLOCK_TEXTS)
+    own = lambda count: F.pmod(F.xxhash64("node"), blocks(count))
+    each = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), blocks(count) - 1))
+    text = ["node", "label", "slots"]
+    every = placed.select("band", own("texts").alias("i"), each("others").alias("j"), F.lit(False).alias("minor"), *text)
+    minor = placed.where("label <> main").select("band", each("texts").alias("i"), own("others").alias("j"), F.lit(True).alias("minor"), *text)
+    return every.union(minor).groupBy("band", "i", "j").applyInArrow(alike, schema).distinct()
+
+
 def profiles(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, doc_id: str, text: str) -> DataFrame:
     """(node, hashes, counts): the shingles of one document for each wanted node, as 32-bit integers."""
     schema, arrow = _schema(("node", T.LongType()), ("hashes", T.BinaryType()), ("counts", T.BinaryType()))
@@ -198,8 +251,8 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY, doc_id: str =
     is connected with by links of similarity ``least`` or more.
 
     Copies, which have the same words, count as one text from the start, however many
-    there are. Each text is first compared with one other of its buckets; of the other
-    pairs only those are compared that do not yet belong together. Documents without
+    there are. Each text is first compared with one other of its buckets; of all other
+    pairs that share a bucket only those are compared that do not yet belong together. Documents without
     words (nulls, empty texts) and those without a partner are classes of their own.
     Repeated rows give repeated results. Ids may be of any type that has an order.
     """
@@ -211,7 +264,8 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY, doc_id: str =
         return spark.read.parquet(path)
 
     nodes = written(describe(docs, doc_id, text), "near-duplicate-nodes")
-    pairs = written(candidates(nodes), "near-duplicate-pairs")
+    shared = written(buckets(nodes), "near-duplicate-buckets")
+    pairs = written(candidates(nodes, shared), "near-duplicate-pairs")
     wanted = pairs.select("node").union(pairs.select("other")).distinct()
     sets = written(profiles(docs, nodes, wanted, doc_id, text), "near-duplicate-shingles")
     one_each = pairs.groupBy("other").agg(F.min("node").alias("node")).select("node", "other")
@@ -220,7 +274,10 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY, doc_id: str =
     of = lambda side, name: labels.select(F.col("node").alias(side), F.col("label").alias(name))
     apart = pairs.join(one_each, ["node", "other"], "left_anti").join(of("node", "_a"), "node", "left").join(of("other", "_b"), "other", "left")
     apart = apart.where("_a is null or _b is null or _a <> _b").select("node", "other")
-    labels = components(links.union(written(similar(apart, sets, least), "near-duplicate-links")))
+    links = links.union(written(similar(apart, sets, least), "near-duplicate-links"))
+    inside = written(members(nodes, shared, components(links)), "near-duplicate-members")
+    others = still_apart(inside, least).join(pairs, ["node", "other"], "left_anti")
+    labels = components(links.union(written(similar(others, sets, least), "near-duplicate-links")))
 
     smallest = nodes.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("id").alias("least_id")).join(labels, "node", "left")
     smallest = smallest.select("node", F.coalesce("label", "node").alias("label"), "least_id")

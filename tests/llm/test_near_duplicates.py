@@ -84,3 +84,15 @@ def test_components(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, 101), (100, 102), (-5, 102)]
     got = {r.node: r.label for r in nd.components(spark.createDataFrame(links, "node long, other long")).collect()}
     assert got == {i: 1 for i in range(1, 61)} | {i: -5 for i in (100, 101, 102, -5)}
+
+
+def test_similar_texts_meet_in_buckets_full_of_others(spark, monkeypatch):
+    """Two similar texts, neither the first nor the last of the bucket, and in different blocks."""
+    monkeypatch.setattr(nd, "BLOCK_TEXTS", 3)
+    draw = np.random.default_rng(1)
+    slots = draw.integers(0, 1 << 16, (20, nd.BANDS * nd.BAND_SLOTS)).astype(np.uint16)
+    slots[7, 8:] = slots[12, 8:]
+    slots[3] = slots[4]
+    rows = [(1, i, 3 if i in (3, 4, 5, 6) else i, slots[i].tobytes()) for i in range(20)]
+    inside = spark.createDataFrame(rows, "band long, node long, label long, slots binary")
+    assert [tuple(r) for r in nd.still_apart(inside, 0.8).collect()] == [(7, 12)]
