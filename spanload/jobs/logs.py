@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanload.operators.logs import chunk_summary, distinct_lines, is_start, test_mismatches
+from spanload.operators.overlaps import interval_overlaps
 from spanload.sinks.tables import write_side_table
 from spanload.sources.tables import read_table
 
@@ -224,3 +225,33 @@ SELECT count(*)::BIGINT AS training_rows,
        CASE WHEN coalesce(min(row_count) = max(row_count), true) THEN NULL ELSE regr_r2(elapsed_ms, row_count) END AS r2
 FROM {_LOG_SQL} WHERE level = 'SUCCESS' AND row_count IS NOT NULL AND elapsed_ms IS NOT NULL
 """
+
+
+def load_request_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """When each load request ran, and how many others ran on the same target meanwhile and for how long."""
+    requests = read_table(spark, root, "load_requests").select("request_id", F.upper(F.trim("target_table")).alias("target_table"))
+    spans = _log(spark, root).where(F.col("request_id").isNotNull()).groupBy("request_id")
+    spans = spans.agg(F.min("logged_at").alias("started_at"), F.max("logged_at").alias("ended_at"))
+    micros = lambda c: F.expr(f"timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01', {c})")
+    timed = requests.join(spans, "request_id", "left").withColumns({"_start": micros("started_at"), "_end": micros("ended_at")})
+    return interval_overlaps(timed, "target_table", "_start", "_end").select(
+        "request_id",
+        "target_table",
+        "started_at",
+        "ended_at",
+        F.col("others").alias("overlapping_requests"),
+        (F.col("covered") / 1e6).alias("overlap_seconds"),
+    )
+
+
+LOAD_REQUEST_TIMELINE_SQL = """
+WITH l AS (SELECT request_id, min(logged_at) AS s, max(logged_at) AS e FROM job_log GROUP BY 1),
+r AS (SELECT request_id, upper(trim(target_table)) AS target, s, e FROM load_requests LEFT JOIN l USING (request_id)),
+t AS (SELECT target, s AS a FROM r WHERE s IS NOT NULL UNION SELECT target, e FROM r WHERE e IS NOT NULL),
+g AS (SELECT target, a, lead(a) OVER (PARTITION BY target ORDER BY a) AS b FROM t),
+c AS (SELECT g.target, a, b FROM g JOIN r ON r.target = g.target AND s <= a AND e >= b GROUP BY ALL HAVING count(*) > 1)
+SELECT request_id, target AS target_table, s AS started_at, e AS ended_at,
+       (SELECT count(*) FROM r o WHERE o.target = r.target AND o.request_id <> r.request_id AND o.s <= r.e AND o.e >= r.s)::BIGINT AS overlapping_requests,
+       coalesce((SELECT sum(epoch_us(b) - epoch_us(a)) FROM c WHERE c.target = r.target AND a >= r.s AND b <= r.e), 0) / 1e6 AS overlap_seconds
+FROM r
+"""
