@@ -26,12 +26,20 @@ class Rule(NamedTuple):
     least: int = 0
 
 
+#: A private key from its BEGIN line through its END line. Without an END line, or with code up to it, the key
+#: goes on as long as its headers and base64 lines do, which may be quoted or have their line breaks escaped.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[^-(){}]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"""|(?:(?:\\[rn]|[\s"'>#*|,]|\+(?=\s))++(?:[A-Za-z0-9+/]{20,}+={0,2}|(?:Proc-Type|DEK-Info|Comment):[^\r\n\\]*+)"""
+    r"""|(?:\r?\n|\\n)[\x20\t]*+[A-Za-z0-9+/]++={0,2}(?=[\x20\t]*+(?:[\r\n\\"']|\z)))*+)"""
+)
+
 #: In the order in which findings at one place are listed.
 RULES = [
     Rule("assign", 1, r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", 1, r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", 1, r"[0-9a-f]{32,}"),
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", 2, PRIVATE_KEY),
 ]
 FOUND = "array<struct<start:int,place:int,kind:string,end:int>>"
 MASK = "[secret]"
@@ -98,10 +106,13 @@ def find_secrets(versions: DataFrame, ledger: DataFrame, text: str = "text", nam
     """Every row of ``versions`` with the findings of its content, by start and then by rule, as column ``name``.
 
     Rows stay as they are, repeated or not; a null text has no findings. Only contents with
-    findings of the given rules are joined, so most of the ledger is not moved.
+    findings of the given rules are joined, so most of the ledger is not moved; what an
+    earlier version of a rule found no longer counts.
     """
-    kinds = [r.kind for r in rules]
-    hits = ledger.where(F.size("found") > 0).select("blob", F.explode("found").alias("f")).where(F.col("f.kind").isin(kinds))
+    names = [f"{r.kind}@{r.version}" for r in rules]
+    current = F.filter("rules", lambda n: n.isin(names))
+    hits = ledger.where(F.size("found") > 0).select("blob", F.transform(current, lambda n: F.substring_index(n, "@", 1)).alias("kinds"), F.explode("found").alias("f"))
+    hits = hits.where(F.expr("array_contains(kinds, f.kind)"))
     hits = hits.groupBy(F.col("blob").alias("_blob")).agg(F.sort_array(F.collect_set("f")).alias("_found"))
     blob = F.unhex(F.sha2(F.coalesce(versions[text], F.lit("")), 256))
     joined = versions.withColumn("_of", blob).join(hits, F.col("_of") == F.col("_blob"), "left")
