@@ -56,9 +56,17 @@ def counter_problem(value: Column) -> Column:
     )
 
 
+# JSON writes timestamps with three decimals unless told otherwise; they have six.
+WHOLE_VALUES = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def row_digest(columns: list[str]) -> Column:
     """A 64-bit hash of whole rows, nested values and the places of NULLs included; equal rows have equal digests."""
-    return F.xxhash64(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}))
+    return F.xxhash64(F.to_json(F.struct(*columns), WHOLE_VALUES))
 
 
 def utf8_bytes(value: Column) -> Column:
