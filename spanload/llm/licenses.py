@@ -6,35 +6,28 @@ line. With these evened out the copies are equal, so looking up a digest finds t
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
-rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
-persons to whom the Software is furnished to do so, subject to the following conditions:
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
-WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
-OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
-
-ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-granted, provided that the above copyright notice and this permission notice appear in all copies.
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
-IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
-INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
-ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
-THIS SOFTWARE."""
-
-#: Licence texts and the notices that stand for them, with their SPDX identifiers.
-KNOWN = [
-    ("MIT", MIT),
-    ("MIT", f"MIT License\n{MIT}"),
+#: The full text of each licence, in a file named by its SPDX identifier.
+TEXTS = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files("spanload.llm").joinpath("license_texts").iterdir() if f.name.endswith(".txt")}
+MIT, ISC = TEXTS["MIT"], TEXTS["ISC"]
+
+#: Headings that copies of texts without one of their own are given.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License'],
+}
+
+#: Notices that stand for a licence.
+NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
-    ("ISC", ISC),
-    ("ISC", f"ISC License\n{ISC}"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -42,19 +35,56 @@ KNOWN = [
     ("CC0-1.0", "Released under CC0 1.0."),
 ]
 
-#: Spellings that count as equal.
-SPELLINGS = {"licence": "license", "sublicence": "sublicense", "licenced": "licensed", "noncommercial": "non commercial", "merchantibility": "merchantability"}
+
+def forms(license: str, text: str) -> list[str]:
+    """The forms in which a licence's text is handed on: with and without a heading, the
+    numbers of a short list, and the advice that follows the end of the terms."""
+    terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+    bodies = [text, terms, terms + end]
+    if license in TITLES:
+        bodies.append(re.sub(r"(?m)^\s*\d\. ", "", text))
+    return list(dict.fromkeys(t + b for b in bodies for t in ("", *(f"{t}\n" for t in TITLES.get(license, [])))))
+
+
+#: Licence texts and notices with their SPDX identifiers.
+KNOWN = [(name, form) for name, text in sorted(TEXTS.items()) for form in forms(name, text)] + NOTICES
+
+#: Spellings and phrases that count as equal.
+SPELLINGS = {
+    "licence": "license", "sublicence": "sublicense", "licenced": "licensed", "noncommercial": "non commercial",
+    "merchantibility": "merchantability", "https": "http", "copyright owner": "copyright holder",
+}
+
+#: What begins a copyright statement: the word or sign with a year, (c), © or a place to fill in. The word alone also stands in licence texts.
+COPYRIGHT = r"(?:copyright[\s:,]*+(?:\(c\)|©|[<\[{]?(?:\d{4}|yyyy|year)\b)|(?:©|\(c\))\s*+(?:copyright\b|\d{4}\b))"
+#: What follows the copyright statement in licence texts.
+OPENINGS = r"(?:permission\s+is\s+hereby|permission\s+to\s+use|redistribution\s+and\s+use|everyone\s+is\s+permitted|licensed\s+under\s+the\s+apache|this\s+(?:program|library)\b|gnomovision\s+comes)"
 
 
 def canonical(text: Column) -> Column:
-    """Lower case words with single blanks between them, without copyright lines, in one spelling."""
-    body = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(copyright|©|\(c\)) .*$", " ")
+    """Lower case words with single blanks between them, without copyright statements, in one spelling.
+
+    A statement ends where a licence begins, wherever lines break, or else with its line.
+    """
+    body = F.regexp_replace(F.lower(text), rf"{COPYRIGHT}[\s\S]{{0,300}}?(?={OPENINGS})", " ")
+    body = F.regexp_replace(body, rf"(?m)^[^\p{{L}}\n]*{COPYRIGHT}.*$", " ")
     body = F.regexp_replace(body, r"[^\p{L}\p{N}]+", " ")
     for old, new in SPELLINGS.items():
         body = F.regexp_replace(body, rf"\b{old}\b", new)
+    body = F.regexp_replace(body, r"\bneither the names? of .{1,150}? nor the names? of", "neither the name of the copyright holder nor the names of")
     return F.trim(body)
 
 
+def telling_words(forms: list[str]) -> list[str]:
+    """Words of which every canonical form has at least one, in all spellings: texts without any need no digest."""
+    chosen: list[str] = []
+    for form in sorted(forms, key=len):
+        words = form.split()
+        if words and not set(chosen) & set(words):
+            chosen.append(max(words, key=len))
+    return chosen + [old for old, new in SPELLINGS.items() if set(new.split()) & set(chosen)]
+
+
 def find_licenses(docs: DataFrame, known: list[tuple[str, str]] = KNOWN, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The licences of each document: one row per known text that the document, or a whole line of it, equals.
 
@@ -65,8 +95,11 @@ def find_licenses(docs: DataFrame, known: list[tuple[str, str]] = KNOWN, doc_id:
     """
     spark = docs.sparkSession
     digest = lambda c: F.sha2(canonical(c), 256)
-    table = spark.createDataFrame(known, "license string, body string").select("license", digest(F.col("body")).alias("digest")).distinct()
+    forms = spark.createDataFrame(known, "license string, body string").select("license", digest(F.col("body")), canonical(F.col("body"))).collect()
+    table = spark.createDataFrame(sorted({(r[0], r[1]) for r in forms}), "license string, digest string")
     lines = F.split(F.col(text), "\n")
     units = F.when(F.size(lines) > 1, F.concat(F.array(text), lines)).otherwise(F.array(text))
-    parts = docs.select(F.col(doc_id), F.posexplode(units).alias("line", "body")).where(F.col("body").rlike(r"(?i)licen[cs]|released|permission"))
-    return parts.withColumn("digest", digest(F.col("body"))).join(F.broadcast(table), "digest").select(doc_id, "line", "license", "digest")
+    parts = docs.select(F.col(doc_id), F.posexplode(units).alias("line", "body"))
+    telling = F.lower("body").rlike("|".join(telling_words([r[2] for r in forms])))
+    digests = parts.withColumn("digest", F.when(telling, digest(F.col("body"))))
+    return digests.join(F.broadcast(table), "digest").select(doc_id, "line", "license", "digest")

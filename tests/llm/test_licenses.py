@@ -1,3 +1,7 @@
+import textwrap
+
+import pytest
+
 from spanload.llm import licenses
 
 
@@ -11,3 +15,12 @@ def test_copies_of_a_licence_are_found(texts):
     got = sorted((r.doc_id, r.line, r.license) for r in licenses.find_licenses(docs).collect())
     assert got == [(1, 0, "MIT"), (2, 2, "Apache-2.0"), (3, 0, "MIT"), (3, 0, "MIT")]
     assert licenses.find_licenses(texts([])).collect() == []
+
+
+@pytest.mark.parametrize("name", sorted(licenses.TEXTS))
+def test_line_breaks_do_not_matter(texts, name):
+    text = " ".join(licenses.TEXTS[name].split())
+    docs = [text, *(textwrap.fill(text, width, break_long_words=False) for width in (30, 47, 60, 72, 79, 80, 100, 120))]
+    docs += [f"Copyright (c) 2020 Someone Else and others\n{d}" for d in docs] if name in licenses.TITLES else []
+    found = licenses.find_licenses(texts(list(enumerate(docs)))).where("line = 0").collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i in range(len(docs))]
