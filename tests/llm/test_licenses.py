@@ -24,3 +24,14 @@ def test_line_breaks_do_not_matter(texts, name):
     docs += [f"Copyright (c) 2020 Someone Else and others\n{d}" for d in docs] if name in licenses.TITLES else []
     found = licenses.find_licenses(texts(list(enumerate(docs)))).where("line = 0").collect()
     assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i in range(len(docs))]
+
+
+def test_usual_forms_of_full_texts(texts):
+    bsd, apache = licenses.TEXTS["BSD-3-Clause"], licenses.TEXTS["Apache-2.0"]
+    docs = texts([
+        (1, "BSD 3-Clause License\n\nCopyright (c) 2019, Someone\nAll rights reserved.\n\n" + bsd.replace("the copyright holder nor", "Someone Inc. nor").replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")),
+        (2, apache.replace("[yyyy] [name of copyright owner]", "2020 Someone")), (3, apache[: apache.index("END OF TERMS")]),
+        (4, "The MIT License (MIT) Copyright © 2020 Someone " + " ".join(licenses.MIT.split())), (5, licenses.TEXTS["BSD-2-Clause"]),
+    ])
+    found = licenses.find_licenses(docs).where("line = 0").collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(1, "BSD-3-Clause"), (2, "Apache-2.0"), (3, "Apache-2.0"), (4, "MIT"), (5, "BSD-2-Clause")]
