@@ -26,11 +26,16 @@ VOID_TAGS = set("area base br col embed hr img input link meta source track wbr"
 #: Tags whose text is never shown as text.
 HIDDEN_TAGS = set("head script style noscript template iframe object svg canvas audio video select textarea button datalist title".split())
 ASIDE_TAGS = set("nav aside footer form menu dialog header".split())
-#: Words in a class, id or role that name a part beside the main text.
+#: Where a part stands and what it is made of, as words that class names join to its own name.
+_PLACE = r"(?:(?:site|main|global|top|bottom|left|right|primary|secondary|mobile|google)[-_]+)*"
+_OWNER = r"(?:(?:page|post|entry|article)[-_]+)?"
+_FORM = r"(?:[-_]+(?:buttons?|links?|bars?|box|lists?|items?|menus?|containers?|wrappers?|areas?|sections?|blocks?|posts?|articles?|banners?|forms?|top|bottom|left|right|widgets?|\d+))*"
+HEADER_NAMES = re.compile(rf"{_PLACE}(?:headers?|masthead){_FORM}", re.I)
+#: Whole names in a class, id or role that stand for a part beside the main text.
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promos?|banners?|nav|navbar|navigation|menus?|breadcrumbs?|"
-    r"sidebars?|footers?|headers?|masthead|cookies?|consent|gdpr|notices?|popups?|modal|comments?|disqus|replies|share|sharing|social|"
-    r"related|recommended|newsletter|subscribe|signup|login|search|pagination|pager|toolbar|widgets?|complementary|contentinfo)(?:$|[\s_-])",
+    rf"{_PLACE}{_OWNER}(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promos?|banners?|nav|navbar|navigation|menus?|breadcrumbs?|"
+    r"sidebars?|footers?|cookies?|consent|gdpr|notices?|popups?|modal|comments?|disqus|replies|share|sharing|social|"
+    rf"related|recommended|newsletter|subscribe|signup|login|search|pagination|pager|toolbar|widgets?|complementary|contentinfo){_FORM}",
     re.I,
 )
 BLANKS = re.compile(r"[\s\x1c-\x1f]+")
@@ -121,10 +126,26 @@ class Blocks(HTMLParser):
         self.open: list[tuple[str, str]] = []  # tag, and what it makes of its text
         self.parts: list[str] = []
         self.link_words = 0
+        self.marks = [0]  # the open elements beside the main text, by number
+        self.around = {0: 0}  # the marked element around each
+        self.inner: list[int] = []  # the innermost marked element of each block
+        self.articles: list[list[int]] = []  # the marked element around each article, and its words
+        self.open_articles: list[int] = []
         self.within = dict.fromkeys(("hidden", "beside", "article", "heading", "link"), 0)
         self.feed(html)
         self.close()
         self.end_block()
+        self.clear_marks_around_article()
+
+    def clear_marks_around_article(self) -> None:
+        """What contains the article isn't beside it: one with more words than all unmarked text."""
+        mark, words = max((a for a in self.articles if a[0]), key=lambda a: a[1], default=(0, 0))
+        if words > sum(b.words * (1 - b.links) for b in self.blocks if not b.beside):
+            clear = set()
+            while mark:
+                clear.add(mark)
+                mark = self.around[mark]
+            self.blocks = [b._replace(beside=b.beside and m not in clear) for b, m in zip(self.blocks, self.inner)]
 
     def end_block(self) -> None:
         if self.parts:
@@ -132,6 +153,9 @@ class Blocks(HTMLParser):
             if text:
                 words = text.count(" ") + 1
                 self.blocks.append(Block(text, words, min(1.0, self.link_words / words), *(self.within[k] > 0 for k in ("beside", "article", "heading"))))
+                self.inner.append(self.marks[-1])
+                if self.open_articles and self.articles[self.open_articles[-1]][0] == self.marks[-1]:
+                    self.articles[self.open_articles[-1]][1] += words
         self.parts, self.link_words = [], 0
 
     def role(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
@@ -139,8 +163,11 @@ class Blocks(HTMLParser):
             return "hidden"
         if tag in ("article", "main"):
             return "article"
-        named = tag not in ("html", "body") and any(k in ("class", "id", "role") and v and ASIDE_NAMES.search(v) for k, v in attrs)
-        if named or tag in ASIDE_TAGS and not (tag == "header" and self.within["article"]):
+        if tag == "header" and self.within["article"]:
+            return ""
+        names = [n for k, v in attrs if k in ("class", "id", "role") and v for n in v.split()] if tag not in ("html", "body") else []
+        named = any(ASIDE_NAMES.fullmatch(n) or not self.within["article"] and HEADER_NAMES.fullmatch(n) for n in names)
+        if named or tag in ASIDE_TAGS:
             return "beside"
         return "heading" if re.fullmatch("h[1-6]", tag) else "link" if tag == "a" else ""
 
@@ -157,6 +184,12 @@ class Blocks(HTMLParser):
             self.open.append((tag, role))
             if role:
                 self.within[role] += 1
+            if role == "beside":
+                self.around[len(self.around)] = self.marks[-1]
+                self.marks.append(len(self.around) - 1)
+            elif role == "article":
+                self.open_articles.append(len(self.articles))
+                self.articles.append([self.marks[-1], 0])
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -167,6 +200,10 @@ class Blocks(HTMLParser):
         tag, role = self.open.pop()
         if role:
             self.within[role] -= 1
+        if role == "beside":
+            self.marks.pop()
+        elif role == "article":
+            self.open_articles.pop()
         return tag
 
     def handle_endtag(self, tag: str) -> None:

@@ -24,6 +24,12 @@ CASES = {
         + "</p><ul><li><a>Next page</a></li><li><a>Last</a></li></ul>",
         "A heading here " + ("word " * 40).strip() + " Short. " + ("more " * 40).strip(),
     ),
+    "names that only contain a listed word": (
+        "<div class='content has-sidebar'><article><header class='entry-header'><h1>Title</h1></header><p>The text.</p></article></div>"
+        "<div class='site-footer'>Imprint</div>", "Title The text.",
+    ),
+    "article in a marked part": ("<form><div class='widget'><nav>Menu</nav><article><h1>Title</h1><p>The text.</p><div class=ad>Buy</div></article></div></form>", "Title The text."),
+    "teaser beside the text": ("<aside><article><p>Read this too.</p></article></aside><article><p>" + "word " * 40 + "</p></article>", ("word " * 40).strip()),
     "blanks": ("<article><p>\n a\t b&nbsp;c \n</p>\n<p> </p></article>", "a b c"),
     "comments and references": ("<article><!-- no --><p>&lt;p&gt; &#233; &eacute; &euro;5</p></article>", "<p> é é €5"),
     "null": (None, ""), "empty": ("", ""), "only a menu": ("<nav><a>x</a></nav>", ""), "no markup": ("just text", ""),
