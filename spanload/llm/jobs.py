@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanload.llm import (
+    collocations,
     contamination,
     fingerprints,
     language,
@@ -14,6 +15,7 @@ from spanload.llm import (
     packing,
     pages,
     quality,
+    recurrent_lm,
     secrets,
     token_files,
 )
@@ -121,3 +123,19 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to, named by its smallest doc_id."""
     return near_duplicates.duplicate_classes(read_table(spark, root, "documents"))
+
+
+def language_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language, with the number of all its words as ``n``."""
+    counts, words = collocations.count_phrases(read_table(spark, root, "documents"))
+    found = collocations.collocations(counts).join(F.broadcast(words.withColumnRenamed("words", "n")), "lang")
+    return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """The log-likelihood of every document by a language model learnt from nine tenths of them."""
+    docs = read_table(spark, root, "documents")
+    model = recurrent_lm.learn_model(docs.where(~_held_out(10, 0)))
+    scored = recurrent_lm.score(docs.select("doc_id", "text", _held_out(10, 0).alias("held_out")), model)
+    tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", tokens, "base_score", "score")
