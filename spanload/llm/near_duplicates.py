@@ -6,8 +6,8 @@ process whose arrivals, faster for larger weights, land in random slots, and the
 arrival in a slot stays there; a shingle is dropped as soon as its next arrival comes
 too late for every slot. Texts with four equal slots in a row share a bucket. In each
 bucket all texts are first compared with two of them, which links most of what belongs
-together. Only texts of a bucket that are still apart are then compared with each other,
-in blocks and by their slots, and those that look alike by their shingles.
+together. Only texts of a bucket that are still apart are then compared with each other, in
+blocks, and a block passes on no more links than it takes to join the classes that belong together.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ BANDS, BAND_SLOTS = 16, 4
 GROUP_SHINGLES = 400_000
 #: Texts of a bucket that are compared at once with as many others.
 BLOCK_TEXTS = 2000
+#: Their shingles, unless one text has more.
+BLOCK_SHINGLES = 2_000_000
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -155,42 +157,86 @@ def candidates(nodes: DataFrame, shared: DataFrame) -> DataFrame:
 
 
 def members(nodes: DataFrame, shared: DataFrame, labels: DataFrame) -> DataFrame:
-    """(band, node, label, slots) of the texts in buckets where some were not compared yet."""
-    texts = _texts(nodes).join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"), "slots", F.explode("bands").alias("band"))
+    """(band, node, label, slots, bands) of the texts in buckets where some were not compared yet."""
+    texts = _texts(nodes).join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"), "slots", "bands", F.explode("bands").alias("band"))
     return texts.join(shared.where("texts > 3").select("band"), "band")
 
 
-def still_apart(inside: DataFrame, least: float) -> DataFrame:
-    """Pairs (node, other) of the same bucket with different labels, and with as many equal
-    slots as texts of similarity ``least`` have in all but one case in ten thousand.
+class Block:
+    """Texts of a bucket that are compared with each other, each with its class so far."""
+
+    def __init__(self, rows: pa.Table):
+        self.node, self.minor = (rows.column(c).to_numpy() for c in ("node", "minor"))
+        self.label = rows.column("label").to_numpy().copy()
+        self.slots = np.frombuffer(b"".join(rows.column("slots").to_pylist()), np.uint16).reshape(len(rows), -1)
+        self.bands = np.array(rows.column("bands").to_pylist(), np.int64)
+        self.band = rows.column("band")[0].as_py()
+        hashes, counts = ([np.frombuffer(x.as_buffer(), np.uint32) for x in rows.column(c)] for c in ("hashes", "counts"))
+        self.sets = list(zip(hashes, counts))
+        self.size = np.array([len(h) for h in hashes])
+        self.single = np.array([c.max() == 1 for c in counts])
+        self.start = np.concatenate([[0], np.cumsum(self.size)])
+        self.shingles = np.unique(np.concatenate(hashes), return_inverse=True)[1]
+        self.marked = np.zeros(len(self.shingles), bool)
+
+    def similar(self, k: int, near: np.ndarray, least: float) -> np.ndarray:
+        """Those of ``near`` that are at least that similar to text ``k``."""
+        own = self.shingles[self.start[k] : self.start[k + 1]]
+        self.marked[own] = True
+        ends = np.cumsum(self.size[near])
+        places = np.arange(ends[-1]) + np.repeat(self.start[near] - ends + self.size[near], self.size[near])
+        both = np.add.reduceat(self.marked[self.shingles[places]].astype(np.int64), ends - self.size[near])
+        self.marked[own] = False
+        exact = self.single[near] & self.single[k]
+        found = exact & (both >= (least - 1e-9) * (self.size[near] + self.size[k] - both))
+        for i in np.flatnonzero(~exact & (both > 0)):
+            found[i] = similarity(*self.sets[k], *self.sets[near[i]]) >= least - 1e-9
+        return near[found]
+
+    def joins(self, least: float, enough: int) -> list[tuple[int, int]]:
+        """Links between texts of different classes, one for each two classes that become one."""
+        every, out = np.flatnonzero(~self.minor), []
+        slots, bands = self.slots[every], self.bands[every]
+        for k in np.flatnonzero(self.minor):
+            near = (self.label[every] != self.label[k]) & ((slots == self.slots[k]).sum(axis=1) >= enough)
+            near = np.flatnonzero(near)
+            common = bands[near] == self.bands[k]  # a pair is compared in the first bucket that it shares
+            near = every[near[self.bands[k][common.argmax(axis=1)] == self.band]]
+            for i in self.similar(k, near, least) if len(near) else ():
+                if self.label[i] != self.label[k]:
+                    out.append((min(self.node[i], self.node[k]), max(self.node[i], self.node[k])))
+                    self.label[self.label == self.label[i]] = self.label[k]
+        return out
+
+
+def joining_links(inside: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Links (node, other) between texts of the same bucket with different labels, as many as join their classes.
 
     Such a pair has a text outside the largest class of its bucket. Those texts, in blocks,
-    meet all texts, in blocks, so neither a task nor a group grows with the bucket.
+    meet all texts, in blocks, so neither a task nor a group grows with the bucket. Texts with
+    fewer equal slots than those of similarity ``least`` have in all but one case in ten
+    thousand are passed over, all others compared by their shingles, which come with the text.
     """
     schema, arrow = _schema(("node", T.LongType()), ("other", T.LongType()))
     n = BANDS * BAND_SLOTS
     enough = int(n * least - 4 * (n * least * (1 - least)) ** 0.5)
 
-    def alike(group: pa.Table) -> pa.Table:
-        node, label, minor = (group.column(c).to_numpy() for c in ("node", "label", "minor"))
-        slots = np.frombuffer(b"".join(group.column("slots").to_pylist()), np.uint16).reshape(-1, n)
-        every, found = np.flatnonzero(~minor), [np.zeros((0, 2), np.int64)]
-        others, their_labels, theirs = node[every], label[every], slots[every]
-        for k in np.flatnonzero(minor):
-            near = others[(their_labels != label[k]) & ((theirs == slots[k]).sum(axis=1) >= enough)]
-            found.append(np.stack([np.minimum(near, node[k]), np.maximum(near, node[k])], axis=1))
-        return pa.Table.from_arrays(list(np.concatenate(found).T.copy()), schema=arrow)
-
-    sizes = inside.groupBy("band", "label").count().groupBy("band")
-    sizes = sizes.agg(F.max_by("label", "count").alias("main"), F.sum("count").alias("texts"), (F.sum("count") - F.max("count")).alias("others"))
-    placed = inside.join(sizes.where("others > 0"), "band")
-    blocks = lambda count: F.ceil(F.col(count) / BLOCK_TEXTS)
-    own = lambda count: F.pmod(F.xxhash64("node"), blocks(count))
-    each = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), blocks(count) - 1))
-    text = ["node", "label", "slots"]
+    def compare(group: pa.Table) -> pa.Table:
+        found = Block(group).joins(least, enough)
+        return pa.Table.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else ([], []))], schema=arrow)
+
+    weighed = inside.join(sets.select("node", (F.length("hashes") / 4).alias("size")), "node")
+    weight = F.sum(F.greatest(F.lit(1 / BLOCK_TEXTS), F.col("size") / BLOCK_SHINGLES))
+    sizes = weighed.groupBy("band", "label").agg(F.count("node").alias("count"), weight.alias("weight")).groupBy("band")
+    sizes = sizes.agg(F.max_by("label", "count").alias("main"), F.sum("weight").alias("texts"), (F.sum("weight") - F.max_by("weight", "count")).alias("others"), F.count("label").alias("classes"))
+    placed = inside.join(sizes.where("classes > 1"), "band").join(sets, "node")
+    blocks = lambda weight: F.greatest(F.ceil(weight), F.lit(1))
+    own = lambda weight: F.pmod(F.xxhash64("node"), blocks(weight))
+    each = lambda weight: F.explode(F.sequence(F.lit(0).cast("long"), blocks(weight) - 1))
+    text = ["node", "label", "slots", "bands", "hashes", "counts"]
     every = placed.select("band", own("texts").alias("i"), each("others").alias("j"), F.lit(False).alias("minor"), *text)
     minor = placed.where("label <> main").select("band", each("texts").alias("i"), own("others").alias("j"), F.lit(True).alias("minor"), *text)
-    return every.union(minor).groupBy("band", "i", "j").applyInArrow(alike, schema).distinct()
+    return every.union(minor).groupBy("band", "i", "j").applyInArrow(compare, schema).distinct()
 
 
 def profiles(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -276,8 +322,7 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY, doc_id: str =
     apart = apart.where("_a is null or _b is null or _a <> _b").select("node", "other")
     links = links.union(written(similar(apart, sets, least), "near-duplicate-links"))
     inside = written(members(nodes, shared, components(links)), "near-duplicate-members")
-    others = still_apart(inside, least).join(pairs, ["node", "other"], "left_anti")
-    labels = components(links.union(written(similar(others, sets, least), "near-duplicate-links")))
+    labels = components(links.union(written(joining_links(inside, sets, least), "near-duplicate-links")))
 
     smallest = nodes.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("id").alias("least_id")).join(labels, "node", "left")
     smallest = smallest.select("node", F.coalesce("label", "node").alias("label"), "least_id")

@@ -23,7 +23,7 @@ LEAST_PERIODS, LEAST_WORDS = 4, 6
 #: A prime just above 11 * 2**21, small enough for products to be exact in doubles, with a root of unity for transforms of up to 2**21 numbers.
 PRIME, ROOT, LARGEST = 23068673, 3, 1 << 21
 #: Words that are searched together; they bound a task's memory unless one text has more.
-GROUP_WORDS = 1 << 19
+GROUP_WORDS = 1 << 16
 
 RESULT = "struct<runs:array<struct<start:long,length:long,period:long>>,collapsed:string>"
 

@@ -86,13 +86,59 @@ def test_components(spark):
     assert got == {i: 1 for i in range(1, 61)} | {i: -5 for i in (100, 101, 102, -5)}
 
 
-def test_similar_texts_meet_in_buckets_full_of_others(spark, monkeypatch):
-    """Two similar texts, neither the first nor the last of the bucket, and in different blocks."""
-    monkeypatch.setattr(nd, "BLOCK_TEXTS", 3)
-    draw = np.random.default_rng(1)
-    slots = draw.integers(0, 1 << 16, (20, nd.BANDS * nd.BAND_SLOTS)).astype(np.uint16)
-    slots[7, 8:] = slots[12, 8:]
-    slots[3] = slots[4]
-    rows = [(1, i, 3 if i in (3, 4, 5, 6) else i, slots[i].tobytes()) for i in range(20)]
-    inside = spark.createDataFrame(rows, "band long, node long, label long, slots binary")
-    assert [tuple(r) for r in nd.still_apart(inside, 0.8).collect()] == [(7, 12)]
+def alike(rows):
+    """Pairs of texts without repeated shingles that are similar, by comparing all."""
+    sets = [(i, set(runs(t))) for i, t in rows]
+    return [(i, j) for k, (i, a) in enumerate(sets) for j, b in sets[:k] if len(a & b) >= 0.8 * len(a | b)]
+
+
+def described(spark, rows):
+    """Texts of one family with their signatures and shingles, as the comparison inside buckets takes them."""
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    nodes = nd.describe(docs, "doc_id", "text").checkpoint()
+    shared = nd.buckets(nodes)
+    sets = nd.profiles(docs, nodes, nodes.select("node"), "doc_id", "text")
+    alone = nodes.select("node", nodes["node"].alias("label"))
+    return nodes, sets, nd.members(nodes, shared, alone)
+
+
+def test_blocks_join_the_classes_that_all_pairs_join(spark, monkeypatch):
+    """Texts with few changes to a common one, most pairs just below the threshold, in many small blocks."""
+    monkeypatch.setattr(nd, "BLOCK_TEXTS", 20)
+    nd.scratch_root(spark)
+    rnd = random.Random(11)
+    base = [f"w{i}" for i in range(300)]
+    rows = [(i, edited(rnd, base, rnd.choice([3, 4, 4, 4]))) for i in range(120)]
+    nodes, sets, inside = described(spark, rows)
+    node = {r.id: r.node for r in nodes.collect()}
+    links = [tuple(r) for r in nd.joining_links(inside, sets, 0.8).collect()]
+    want = {(min(node[i], node[j]), max(node[i], node[j])) for i, j in alike(rows)}
+    assert 50 < len(want) < 7000 and set(links) <= want
+
+    def classes(pairs):
+        of = {n: n for n in node.values()}
+        for a, b in pairs:
+            old, new = of[a], of[b]
+            of = {k: new if v == old else v for k, v in of.items()}
+        return {frozenset(k for k in of if of[k] == v) for v in of.values()}
+
+    assert classes(links) == classes(want)
+
+
+def test_a_block_passes_on_no_more_links_than_classes(spark):
+    nd.scratch_root(spark)
+    rnd = random.Random(12)
+    base = [f"w{i}" for i in range(300)]
+    _, sets, inside = described(spark, [(i, edited(rnd, base, 2)) for i in range(300)])
+    found = nd.joining_links(inside, sets, 0.8)
+    assert found.count() < 16 * 300
+
+
+def test_most_similar_pairs_of_a_large_loose_family_end_in_one_class(spark, texts):
+    """Recall of pairs of similarity 0.8 or more among many that are less alike."""
+    rnd = random.Random(13)
+    base = [f"w{i}" for i in range(300)]
+    rows = [(i, edited(rnd, base, rnd.choice([3, 4, 4, 4]))) for i in range(500)]
+    got = {r.doc_id: r.class_id for r in nd.duplicate_classes(texts(rows)).collect()}
+    pairs = alike(rows)
+    assert len(pairs) > 500 and sum(got[i] == got[j] for i, j in pairs) >= 0.99 * len(pairs)
