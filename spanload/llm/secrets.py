@@ -26,12 +26,13 @@ class Rule(NamedTuple):
     least: int = 0
 
 
-#: A private key from its BEGIN line through its END line. Without an END line, or with code up to it, the key
-#: goes on as long as its headers and base64 lines do, which may be quoted or have their line breaks escaped.
+#: A private key from its BEGIN line through its headers and base64 lines, which may be quoted or have their line breaks
+#: escaped, to its END line if it has one. A short line counts only at the end or before another line of the key.
 PRIVATE_KEY = (
-    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[^-(){}]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
-    r"""|(?:(?:\\[rn]|[\s"'>#*|,]|\+(?=\s))++(?:[A-Za-z0-9+/]{20,}+={0,2}|(?:Proc-Type|DEK-Info|Comment):[^\r\n\\]*+)"""
-    r"""|(?:\r?\n|\\n)[\x20\t]*+[A-Za-z0-9+/]++={0,2}(?=[\x20\t]*+(?:[\r\n\\"']|\z)))*+)"""
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"""(?:(?:\\[rn]|[\s"'>#*|,]|\+(?=\s))++(?:[A-Za-z0-9+/]{20,}+={0,2}|(?:Proc-Type|DEK-Info|Comment):[^\r\n\\]*+)"""
+    r"""|(?:\r?\n|\\n)[\x20\t]*+[A-Za-z0-9+/]++={0,2}(?=[\x20\t]*+(?:[\r\n\\"']|\z)))*+"""
+    r"""(?:(?:(?:\\[rn]|[\s"'>#*|,]|\+(?=\s))++[A-Za-z0-9+/]{1,19}+={1,2})?+(?:\\[rn]|[\s"'>#*|,]|\+(?=\s))*+-----END [A-Z ]*PRIVATE KEY-----)?+"""
 )
 
 #: In the order in which findings at one place are listed.
@@ -39,7 +40,7 @@ RULES = [
     Rule("assign", 1, r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", 1, r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", 1, r"[0-9a-f]{32,}"),
-    Rule("private_key", 2, PRIVATE_KEY),
+    Rule("private_key", 3, PRIVATE_KEY),
 ]
 FOUND = "array<struct<start:int,place:int,kind:string,end:int>>"
 MASK = "[secret]"

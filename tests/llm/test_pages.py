@@ -1,5 +1,6 @@
 import os
 import re
+import time
 from html import unescape
 
 import pytest
@@ -30,6 +31,18 @@ CASES = {
     ),
     "article in a marked part": ("<form><div class='widget'><nav>Menu</nav><article><h1>Title</h1><p>The text.</p><div class=ad>Buy</div></article></div></form>", "Title The text."),
     "teaser beside the text": ("<aside><article><p>Read this too.</p></article></aside><article><p>" + "word " * 40 + "</p></article>", ("word " * 40).strip()),
+    "comments as articles": (
+        "<article class='post'><h1>Title</h1><p>The text.</p><section><article class='comment'><p>" + "I disagree with this. " * 30 + "</p></article></section></article>"
+        "<div id='comments'><article><p>" + "Nice one. " * 60 + "</p></article></div>", "Title The text.",
+    ),
+    "names that mislead": (
+        "<div class=sidebar><a href=1>Home</a><p>" + "word " * 40 + "</p><div><a href=1>One link</a> <a href=2>and another</a></div><p>" + "more " * 50 + "</p></div>",
+        ("word " * 40 + "more " * 50).strip(),
+    ),
+    "end tags left out": (
+        "<nav><ul><li><a href=1>One<li><a href=2>Two</ul></nav><article><h1>Title</h1><p>First <b>bold</b><p>second<ul><li>a<li>b</ul><table><tr><td>1<td>2<tr><td>3</table></article><footer>End",
+        "Title First bold second a b 1 2 3",
+    ),
     "blanks": ("<article><p>\n a\t b&nbsp;c \n</p>\n<p> </p></article>", "a b c"),
     "comments and references": ("<article><!-- no --><p>&lt;p&gt; &#233; &eacute; &euro;5</p></article>", "<p> é é €5"),
     "null": (None, ""), "empty": ("", ""), "only a menu": ("<nav><a>x</a></nav>", ""), "no markup": ("just text", ""),
@@ -46,6 +59,23 @@ def test_tree_knows_its_labels():
     assert all(pages.is_main(TREE, row[:-1]) == row[-1] for row in pages.LABELLED)
 
 
+def splits(tree):
+    return [] if tree.feature is None else [tree.feature, *splits(tree.left), *splits(tree.right)]
+
+
+def test_words_and_links_come_before_marks():
+    assert pages.FEATURES[TREE.feature] not in ("beside", "article")
+    assert {"words", "links"} < {pages.FEATURES[f] for f in splits(TREE)} - {"beside", "article", "heading"}
+
+
+def test_time_grows_with_the_length_of_a_page():
+    """Two megabytes with nothing closed, in a few seconds."""
+    start = time.monotonic()
+    page = "<article>" + "<p>some words <b>of<i> text <li><a href=x>and</a> </div></span>" * 32_000
+    assert pages.main_text(page, TREE).startswith("some words of text and")
+    assert time.monotonic() - start < 30
+
+
 def test_pages_of_a_table(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     html = {r.page_id: r.html for r in spark.read.parquet(f"{root}/pages.parquet").collect()}
