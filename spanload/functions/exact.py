@@ -47,6 +47,33 @@ def is_integer_text(value: Column) -> Column:
     return F.trim(value).rlike(INTEGER_PATTERN)
 
 
+def add_to_integer(value: Column, n: Column) -> Column:
+    """The integer that the trimmed text ``value`` shows plus ``n``, a whole number from 0 to below 10**18, as plain text.
+
+    Decimals hold 38 digits. Longer numbers are added to at their last 18 digits, and what
+    that carries or borrows goes on through the nines or zeros before them.
+    """
+    text = F.trim(value)
+    digits = F.regexp_replace(text, "^[+-]?0*", "")
+    short = (text.try_cast("decimal(38,0)") + n).cast("decimal(38,0)").cast("string")
+
+    def long(d: Column) -> Column:
+        head, tail = F.left(d, F.length(d) - 18), F.right(d, F.lit(18)).cast("decimal(20,0)")
+        part = lambda pattern, i: F.regexp_extract(head, pattern, i)
+        up = F.when(head.rlike("^9+$"), F.concat(F.lit("1"), F.translate(head, "9", "0"))).otherwise(
+            F.concat(part("^(.*)([0-8])9*$", 1), (part("^(.*)([0-8])9*$", 2).cast("int") + 1).cast("string"), F.translate(part("(9*)$", 1), "9", "0"))
+        )
+        down = F.concat(part("^(.*)([1-9])0*$", 1), (part("^(.*)([1-9])0*$", 2).cast("int") - 1).cast("string"), F.translate(part("(0*)$", 1), "0", "9"))
+        whole = F.lit(10**18).cast("decimal(20,0)")
+        padded = lambda x: F.lpad(x.cast("decimal(18,0)").cast("string"), 18, "0")
+        more, less = tail + n, tail - n
+        above = F.when(more < whole, F.concat(head, padded(more))).otherwise(F.concat(up, padded(more - whole)))
+        below = F.when(less >= 0, F.concat(head, padded(less))).otherwise(F.concat(down, padded(less + whole)))
+        return F.when(text.startswith("-"), F.concat(F.lit("-"), F.regexp_replace(below, "^0+", ""))).otherwise(above)
+
+    return F.when(F.length(digits) < 38, short).otherwise(long(digits))
+
+
 def counter_problem(value: Column) -> Column:
     """Why a counter's text cannot be read: 'null', 'blank', 'not_integer', or NULL if readable."""
     return (

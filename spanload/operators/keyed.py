@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanload.functions.exact import is_integer_text
+from spanload.functions.exact import add_to_integer, is_integer_text
 
 UKEY = "_ukey"
 
@@ -76,10 +76,7 @@ def delete_by_key(table: DataFrame, keys: DataFrame, key: str = "name", keys_col
 
 
 def _add_to_counter(c: Column, null_as_zero: bool) -> Column:
-    as_int = F.expr("try_cast(trim(`_value_`) as decimal(38,0))")
-    bumped = (as_int + c).cast("decimal(38,0)").cast("string")
-    readable = is_integer_text(F.col("_value_")) & as_int.isNotNull()
-    out = F.when(readable, bumped)
+    out = F.when(is_integer_text(F.col("_value_")), add_to_integer(F.col("_value_"), c))
     if null_as_zero:
         out = out.when(F.col("_value_").isNull() | (F.trim(F.col("_value_")) == ""), c.cast("string"))
     return out.otherwise(F.col("_value_"))

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanload.functions.exact import is_integer_text
+from spanload.functions.exact import add_to_integer, is_integer_text
 from spanload.workspace import scratch_root
 
 K = "_k"
@@ -34,11 +34,10 @@ def _after(ev: DataFrame, marks: DataFrame, mark: str) -> DataFrame:
 
 def _bump(v: Column, n: Column, first_error: Column, after_error: Column) -> Column:
     """Applies a tail of n DONE/ERROR events to the counter text ``v``."""
-    as_int = F.expr("try_cast(trim(`_v`) as decimal(38,0))")
-    readable = F.coalesce(is_integer_text(v), F.lit(False)) & as_int.isNotNull()
+    readable = F.coalesce(is_integer_text(v), F.lit(False))
     blank = v.isNull() | (F.trim(v) == "")
     return (
-        F.when(readable & (n > 0), (as_int + n).cast("decimal(38,0)").cast("string"))
+        F.when(readable & (n > 0), add_to_integer(v, n))
         .when(blank & first_error.isNotNull(), (after_error + 1).cast("decimal(38,0)").cast("string"))
         .otherwise(v)
     )

@@ -4,9 +4,10 @@ rows) that can hold the range."""
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -48,3 +49,9 @@ def scan_source(spark: SparkSession, ref: str, connection: dict[str, Any] | None
 def scan_range(df: DataFrame, key: str, lo: Any, hi: Any) -> DataFrame:
     """Rows with lo <= key <= hi, both ends included; the range is pushed to the scan."""
     return df.where(F.col(key).between(F.lit(lo), F.lit(hi)))
+
+
+def scan_ranges(df: DataFrame, key: str, bounds: list[tuple[Any, Any]]) -> DataFrame:
+    """Rows whose key lies in one of a few ranges, both ends included; the ranges are pushed to the scan."""
+    inside = [F.col(key).between(F.lit(lo), F.lit(hi)) for lo, hi in bounds]
+    return df.where(reduce(Column.__or__, inside) if inside else F.lit(False))
