@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from spanload.llm import (
     collocations,
     contamination,
-    fingerprints,
     language,
     licenses,
     near_duplicates,
@@ -93,27 +92,6 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     return licenses.find_licenses(read_table(spark, root, "documents"))
 
 
-def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of every document and of an edited version of it, whose last third is
-    the beginning of the next document, with how alike they are."""
-    docs = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = fingerprints.with_next(docs.withColumn("sketch", fingerprints.sketch(F.col("text"))), "doc_id", ["text", "sketch"])
-    n = F.length("text")
-    cut = F.floor(n / 3).cast("int")
-    edited = F.concat(F.left("text", n - cut), F.left(F.coalesce("next_text", F.lit("")), cut))
-    rows = rows.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "sketch", "next_sketch")
-    rows = rows.withColumn("edited_sketch", fingerprints.sketch(F.col("edited")))
-    return rows.select(
-        "doc_id",
-        "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprints.as_text(F.col("sketch")).alias("fingerprint"),
-        fingerprints.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
-        fingerprints.likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        F.coalesce(fingerprints.likeness(F.col("sketch"), F.col("next_sketch")), F.lit(0.0)).alias("near_next"),
-    )
-
-
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     found = read_table(spark, root, "pages").select("page_id", "url", pages.extract(F.col("html")).alias("text"))

@@ -61,17 +61,30 @@ COPYRIGHT = r"(?:copyright[\s:,]*+(?:\(c\)|©|[<\[{]?(?:\d{4}|yyyy|year)\b)|(?:
 OPENINGS = r"(?:permission\s+is\s+hereby|permission\s+to\s+use|redistribution\s+and\s+use|everyone\s+is\s+permitted|licensed\s+under\s+the\s+apache|this\s+(?:program|library)\b|gnomovision\s+comes)"
 
 
+#: Words that licences use and names of copyright holders don't.
+TERMS = r"\b(?:licen[cs]es?|licensed|terms|conditions|warranty|distribute)\b"
+
+
+def without_statement(part: Column) -> Column:
+    """The text before a licence's opening, less the copyright statements right before it, however many holders they name."""
+    terms = F.regexp_extract(part, rf"^[\s\S]*{TERMS}", 0)
+    statement = F.substr(part, F.length(terms) + 1)
+    return F.concat(terms, F.split(statement, COPYRIGHT, 2)[0], F.lit(" "))
+
+
 def canonical(text: Column) -> Column:
     """Lower case words with single blanks between them, without copyright statements, in one spelling.
 
     A statement ends where a licence begins, wherever lines break, or else with its line.
     """
-    body = F.regexp_replace(F.lower(text), rf"{COPYRIGHT}[\s\S]{{0,300}}?(?={OPENINGS})", " ")
+    parts = F.split(F.lower(text), rf"(?={OPENINGS})")
+    before = F.transform(F.slice(parts, F.lit(1), F.size(parts) - 1), without_statement)
+    body = F.concat(F.array_join(before, ""), F.element_at(parts, -1))
     body = F.regexp_replace(body, rf"(?m)^[^\p{{L}}\n]*{COPYRIGHT}.*$", " ")
     body = F.regexp_replace(body, r"[^\p{L}\p{N}]+", " ")
     for old, new in SPELLINGS.items():
         body = F.regexp_replace(body, rf"\b{old}\b", new)
-    body = F.regexp_replace(body, r"\bneither the names? of .{1,150}? nor the names? of", "neither the name of the copyright holder nor the names of")
+    body = F.regexp_replace(body, r"\bneither the names? of (?:(?!neither the name).)+? nor the names? of", "neither the name of the copyright holder nor the names of")
     return F.trim(body)
 
 

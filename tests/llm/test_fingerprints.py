@@ -1,9 +1,8 @@
-import hashlib
+import random
 
 from pyspark.sql import functions as F
 
 from spanload.llm import fingerprints as fp
-from spanload.llm import jobs
 
 
 def test_anchors_do_not_depend_on_context(texts):
@@ -20,26 +19,32 @@ def test_every_window_of_anchors_is_chosen_by_its_edges(texts):
     assert row["at"] == [i for i in range(4) if min(row.h[i : i + 4]) in (row.h[i], row.h[i + 3])]
 
 
-def test_likeness(texts):
-    words = [f"w{i}" for i in range(3000)]
-    rows = [(1, " ".join(words)), (2, " ".join(words[:2000] + [f"x{i}" for i in range(1000)])), (3, "q " * 50), (4, None), (5, "")]
-    s = {r[0]: r[1] for r in texts(rows, extra=True).select("doc_id", fp.sketch(F.col("text"))).collect()}
-    assert all(s.values()) and s[4] == s[5]
-    a = texts([(1, "")]).select(*[fp.likeness(*[F.array(*map(F.lit, s[k])) for k in pair]) for pair in ((1, 1), (1, 2), (1, 3))]).first()
-    assert a[0] == 1 and 0.3 < a[1] < 0.7 and a[2] == 0
-
-
-def test_next_document(spark, texts, tmp_path):
-    rows = [(i * i - 50, f"text é {i} " * (i % 5)) for i in range(60)] + [(-900, None), (10**15, "last one")]
-    texts(rows).write.parquet(str(tmp_path / "documents.parquet"))
-    got = {r.doc_id: r for r in jobs.document_fingerprints(spark, str(tmp_path)).collect()}
-    order = sorted(rows, reverse=True)
-    assert len(got) == len(rows)
-    for (doc, text), (_, following) in zip(order, order[1:] + order[:1]):
-        text, following = text or "", following or ""
-        cut = len(text) // 3
-        assert got[doc].n_chars == len(text)
-        assert got[doc].edited_sha256 == hashlib.sha256((text[: len(text) - cut] + following[:cut]).encode()).hexdigest()
+def plain_likeness(a, b):
+    """Common anchors that follow the same one in both, by walking through them."""
+    a, b = list(dict.fromkeys(a)), list(dict.fromkeys(b))
+    common = set(a) & set(b)
+    x, y = [h for h in a if h in common], [h for h in b if h in common]
+    before = dict(zip(y[1:], y))
+    n = sum(i == 0 or before.get(h) == x[i - 1] for i, h in enumerate(x))
+    return n / max(1, len(a) + len(b) - n)
+
+
+def test_likeness_equals_walking_through_all_anchors(spark, texts):
+    draw = random.Random(1)
+    words = [f"w{i}" for i in range(400)]
+    passage = [f"p{i}" for i in range(500)]
+    long = lambda name: [f"{name}{i}" for i in range(5000)]
+    bodies = [words, words[:260] + ["x"] + words[260:], words[200:] + words[:200], draw.sample(words, 400), ["q"] * 50, [], draw.choices(words[:20], k=300),
+              long("a") + passage + long("b"), long("c") + passage + long("d")]
+    docs = texts([(i, " ".join(b)) for i, b in enumerate(bodies)] + [(90, None)], extra=True)
+    found = docs.select("doc_id", fp.sketch(F.col("text")).alias("s"), F.transform(fp.anchors(F.col("text")), lambda a: a["hash"]).alias("all")).collect()
+    anchors = {r.doc_id: r.all for r in found}
+    pairs = [(r.doc_id, q.doc_id, r.s, q.s) for r in found for q in found]
+    got = spark.createDataFrame(pairs, "i long, j long, a array<long>, b array<long>").select("i", "j", fp.likeness(F.col("a"), F.col("b")).alias("near")).collect()
+    near = {(r.i, r.j): r.near for r in got}
+    assert all(abs(v - plain_likeness(anchors[i], anchors[j])) < 1e-12 for (i, j), v in near.items())
+    assert all(near[i, i] == 1 for i in range(9)) and near[5, 90] == 1
+    assert near[0, 1] > 0.9 and near[0, 2] > 0.9 and near[0, 3] < 0.1 and near[7, 8] > 0.02
 
 
 def test_one_document_follows_itself_and_none_follow_nothing(texts):

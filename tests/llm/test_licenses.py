@@ -1,4 +1,5 @@
 import textwrap
+import time
 
 import pytest
 
@@ -35,3 +36,32 @@ def test_usual_forms_of_full_texts(texts):
     ])
     found = licenses.find_licenses(docs).where("line = 0").collect()
     assert sorted((r.doc_id, r.license) for r in found) == [(1, "BSD-3-Clause"), (2, "Apache-2.0"), (3, "Apache-2.0"), (4, "MIT"), (5, "BSD-2-Clause")]
+
+
+def test_any_number_of_copyright_holders(texts):
+    """Also on lines of their own, in one line with the text, and where a licence is only mentioned after them."""
+    holders = ",\n  ".join(f"Person Number{i} of Company {i}" for i in range(60))
+    bsd = licenses.TEXTS["BSD-3-Clause"].replace("the copyright holder nor", f"{holders} nor")
+    docs = [
+        f"MIT License\n\nCopyright (c) 2020 {holders}\n\n{licenses.MIT}", " ".join(f"Copyright (c) 2020 {holders} {licenses.MIT}".split()),
+        "".join(f"Copyright (c) 20{i} Person {i}\n" for i in range(10, 60)) + licenses.MIT, f"Copyright 2020 {holders}\n{bsd}",
+    ]
+    found = licenses.find_licenses(texts([*enumerate(docs), (9, f"Copyright 2020 {holders}")])).where("line = 0").collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(0, "MIT"), (1, "MIT"), (2, "MIT"), (3, "BSD-3-Clause")]
+
+
+def test_many_statements_without_a_licence_take_little_time(texts):
+    start = time.monotonic()
+    docs = texts([(1, "Copyright 2020 Person, see the license. Neither the name of anyone.\n" * 20_000)])
+    assert licenses.find_licenses(docs).collect() == [] and time.monotonic() - start < 60
+
+
+def test_every_line_against_a_plain_comparison(texts):
+    """Canonical forms written out by hand, for texts of one line."""
+    known = [("A", "Licensed under A."), ("B", "You may use, copy and sublicense it")]
+    lines = ["licensed UNDER a", "Licensed under A!", "licensed under ab", "you may use copy, and sublicence it;", "", "You may use copy"]
+    plain = {"licensed under a": "A", "you may use copy and sublicense it": "B"}
+    words = lambda line: " ".join("".join(c if c.isalnum() else " " for c in line.lower()).split()).replace("sublicence", "sublicense")
+    got = licenses.find_licenses(texts([(1, "\n".join(lines)), *((10 + i, x) for i, x in enumerate(lines))]), known).collect()
+    want = [(1, i, plain[words(x)]) for i, x in enumerate(lines, 1) if words(x) in plain] + [(10 + i, 0, plain[words(x)]) for i, x in enumerate(lines) if words(x) in plain]
+    assert sorted((r.doc_id, r.line, r.license) for r in got) == sorted(want)
