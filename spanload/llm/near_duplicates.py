@@ -33,7 +33,7 @@ GROUP_SHINGLES = 400_000
 #: Texts of a bucket that are compared at once with as many others.
 BLOCK_TEXTS = 2000
 #: Their shingles, unless one text has more.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 400_000
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -173,19 +173,19 @@ class Block:
         self.band = rows.column("band")[0].as_py()
         hashes, counts = ([np.frombuffer(x.as_buffer(), np.uint32) for x in rows.column(c)] for c in ("hashes", "counts"))
         self.sets = list(zip(hashes, counts))
-        self.size = np.array([len(h) for h in hashes])
+        self.size = np.array([len(h) for h in hashes], np.int32)
         self.single = np.array([c.max() == 1 for c in counts])
-        self.start = np.concatenate([[0], np.cumsum(self.size)])
-        self.shingles = np.unique(np.concatenate(hashes), return_inverse=True)[1]
+        self.start = np.concatenate([[0], np.cumsum(self.size)]).astype(np.int32)
+        self.shingles = np.unique(np.concatenate(hashes), return_inverse=True)[1].astype(np.int32)
         self.marked = np.zeros(len(self.shingles), bool)
 
     def similar(self, k: int, near: np.ndarray, least: float) -> np.ndarray:
         """Those of ``near`` that are at least that similar to text ``k``."""
         own = self.shingles[self.start[k] : self.start[k + 1]]
         self.marked[own] = True
-        ends = np.cumsum(self.size[near])
-        places = np.arange(ends[-1]) + np.repeat(self.start[near] - ends + self.size[near], self.size[near])
-        both = np.add.reduceat(self.marked[self.shingles[places]].astype(np.int64), ends - self.size[near])
+        ends = np.cumsum(self.size[near], dtype=np.int32)
+        places = np.arange(ends[-1], dtype=np.int32) + np.repeat(self.start[near] - ends + self.size[near], self.size[near])
+        both = np.add.reduceat(self.marked[self.shingles[places]], ends - self.size[near], dtype=np.int32)
         self.marked[own] = False
         exact = self.single[near] & self.single[k]
         found = exact & (both >= (least - 1e-9) * (self.size[near] + self.size[k] - both))
