@@ -9,12 +9,15 @@ a bucket of windows, and comparing the words themselves confirms the occurrence.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, islice
 
 import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanload.workspace import new_location
+
 WINDOW_WORDS = 13
 #: Item texts that are searched for at once; larger benchmarks take several searches.
 BLOCK_CHARS = 1 << 20
@@ -93,16 +96,16 @@ def blocks(items: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[str
     yield block
 
 
-def _search_block(block: Broadcast, window: int) -> Callable[..., Column]:
-    """A function of a text and of what earlier blocks found in it, giving both together."""
+def _search_block(block: Broadcast, window: int) -> Callable[[Column], Column]:
+    """A function that finds a block's items in a text."""
 
     @F.pandas_udf(RESULT)
-    def search(batches: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         finders = searches(block.value, window)
-        for texts, before in batches:
+        for texts in batches:
             rows = []
-            for body, runs, names in zip(texts, before["runs"], before["items"]):
-                words, hits, names = words_of(body), [(r["start"], r["end"]) for r in runs], set(names)
+            for body in texts:
+                words, hits, names = words_of(body), [], set()
                 for finder in finders:
                     for end, holders in finder.find(words):
                         hits.append((end - finder.length, end))
@@ -113,21 +116,48 @@ def _search_block(block: Broadcast, window: int) -> Callable[..., Column]:
     return search
 
 
-def passages(text: Column, items: DataFrame, window: int = WINDOW_WORDS, item_id: str = "item_id", item_text: str = "text") -> Column:
-    """What each whole text shares with the items, as a struct of
+def _merged_runs(found: pd.Series) -> pd.Series:
+    return found.map(lambda runs: [{"start": a, "end": b} for a, b in merged([(r["start"], r["end"]) for r in runs])])
+
+
+def find_passages(
+    docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, text: str = "text", name: str = "passages", item_id: str = "item_id", item_text: str = "text"
+) -> DataFrame:
+    """The documents with what each whole text shares with the items, as a struct ``name`` of
 
     * n_words: its words; none for a null;
     * runs: the stretches of words, end exclusive, that lie in an occurrence of a window;
     * items: the ids of the items with such windows, as sorted distinct strings.
 
     An item of fewer than ``window`` words is one window, one without words is none, and
-    one without an id marks words but is not listed. The items go to the executors in
-    blocks of bounded size, each searched for in turn; documents are never shuffled.
+    one without an id marks words but is not listed. Repeated documents are each searched.
+
+    Items are searched for in blocks of bounded size. If there are several, each has a job of
+    its own that reads the texts and writes what it found to the shared folder, so the driver
+    and the executors hold a few blocks at most, however large the benchmark.
     """
-    found = F.struct(F.lit(0), F.array(), F.array()).cast(RESULT)
-    for block in blocks(items, item_id, item_text):
-        found = _search_block(items.sparkSession.sparkContext.broadcast(block), window)(text, found)
-    return found
+    spark = docs.sparkSession
+    parts = blocks(items, item_id, item_text)
+    held = list(islice(parts, 2))
+    if len(held) == 1:
+        return docs.withColumn(name, _search_block(spark.sparkContext.broadcast(held[0]), window)(F.col(text)))
+
+    at, hits = new_location(spark, "searched-texts"), new_location(spark, "passages")
+    docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(at)
+    numbered = spark.read.parquet(at)
+    for i, block in enumerate(chain(held, parts)):
+        shared = spark.sparkContext.broadcast(block)
+        search = _search_block(shared, window).asNondeterministic()  # so that the filter doesn't search again
+        found = numbered.select("row", search(F.col("doc")[text]).alias("f")).select("row", "f.*")
+        # All rows of the first block stay, for their number of words.
+        (found.where(F.size("runs") > 0) if i else found).write.parquet(f"{hits}/block={i}")
+        shared.destroy()
+    joined = lambda column: F.flatten(F.collect_list(column)).alias(column)
+    found = spark.read.parquet(hits).groupBy("row").agg(F.max("n_words").alias("n_words"), joined("runs"), joined("items"))
+    merge_runs = F.pandas_udf(_merged_runs, "array<struct<start:long,end:long>>")
+    result = F.struct("n_words", merge_runs("runs").alias("runs"), F.array_sort(F.array_distinct("items")).alias("items"))
+    rest = [F.col("doc")[c].alias(c) for c in docs.columns if c != name]
+    return numbered.join(found.select("row", result.alias("found")), "row").select(*rest, F.col("found").alias(name))
 
 
 def hit_words(runs: Column) -> Column:

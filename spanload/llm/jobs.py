@@ -63,7 +63,7 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document lie in passages of benchmark items, which items those
     are (as a checksum of their sorted ids), and whether that spoils the document."""
     docs, items = read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
-    found = docs.select("doc_id", contamination.passages(F.col("text"), items).alias("f"))
+    found = contamination.find_passages(docs.select("doc_id", "text"), items, name="f")
     return found.select(
         "doc_id",
         "f.n_words",

@@ -45,7 +45,8 @@ def test_passages_of_a_table(spark, texts, monkeypatch, block_chars):
     monkeypatch.setattr(c, "BLOCK_CHARS", block_chars)
     items = [(10, "one two three four five"), (9, "six SEVEN"), (9, "eight nine ten"), (None, "nine ten"), (3, None), (4, ""), (5, "--")]
     docs = [(1, "One, two; three four. X six seven"), (2, None), (3, ""), (4, "x " * 5000 + "eight nine ten"), (5, "two three"), (5, "two three"), (6, "nine ten")]
-    found = texts(docs, extra=True).select("doc_id", c.passages(F.col("text"), spark.createDataFrame(items, "item_id long, text string"), 3).alias("f"))
+    found = c.find_passages(texts(docs, extra=True), spark.createDataFrame(items, "item_id long, text string"), 3, name="f")
+    assert found.columns == ["doc_id", "text", "start", "ids", "f"]
     rows = found.select("doc_id", "f.n_words", c.hit_words(F.col("f.runs")), "f.items", c.is_contaminated(F.col("f"))).collect()
     got = sorted((r[0], tuple(r[1:4])) for r in rows)
     assert got == sorted((d, brute(t, items, 3)) for d, t in docs)
@@ -54,5 +55,13 @@ def test_passages_of_a_table(spark, texts, monkeypatch, block_chars):
 
 def test_no_items_hit_nothing(spark, texts):
     none = spark.createDataFrame([], "item_id long, text string")
-    found = texts([(1, "a b")]).select(c.passages(F.col("text"), none).alias("f")).select("f.*").first()
+    found = c.find_passages(texts([(1, "a b")]), none).select("passages.*").first()
     assert (found.n_words, found.runs, found["items"]) == (2, [], [])
+
+
+def test_overlapping_passages_of_several_blocks_are_joined(spark, texts, monkeypatch):
+    monkeypatch.setattr(c, "BLOCK_CHARS", 1)
+    items = spark.createDataFrame([("x", "a b c"), ("y", "c d e"), ("z", "b c d")], "item_id string, text string")
+    docs = texts([(1, "a b c d e f a b c"), (None, "q"), (1, "a b c d e f a b c")]).withColumn("passages", F.lit(0))
+    found = c.find_passages(docs, items, 3).select("doc_id", "passages.*").orderBy("doc_id").collect()
+    assert [(r.doc_id, r.n_words, [tuple(x) for x in r.runs], r["items"]) for r in found] == [(None, 1, [], [])] + [(1, 9, [(0, 5), (6, 9)], ["x", "y", "z"])] * 2
