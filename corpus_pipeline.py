@@ -38,14 +38,16 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents of which at least one word in twenty lies in a passage of a benchmark item."""
+    """Drops documents of which at least one word in twenty lies in a passage of a benchmark item.
+    Null and empty texts have no words and stay, whatever their ids."""
     name = _unused(docs, "passages")
-    found = contamination.passages(F.col("text"), read_table(spark, sf_dir, "benchmark"))
-    return docs.withColumn(name, found).where(~contamination.is_contaminated(F.col(name))).drop(name)
+    found = contamination.find_passages(docs, read_table(spark, sf_dir, "benchmark"), name=name)
+    return found.where(~contamination.is_contaminated(F.col(name))).drop(name)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps every document, with a mask in place of each secret and its length brought up to date."""
+    """Keeps every document, with a mask in place of each secret and its length brought up to date.
+    Null texts stay null, and repeated ids are no matter."""
     name = _unused(docs, "secrets")
     found = secrets.find_secrets(docs, secrets.record(docs), name=name)
     masked = found.withColumn("text", secrets.redact(F.col("text"), F.col(name)))
@@ -53,7 +55,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The ids of all documents, packed into sequences of 2048."""
+    """The ids of all documents, packed into sequences of 2048. A null text counts as empty, so
+    its document holds its end id alone."""
     return packing.pack(docs, vocabulary("word_bpe_49k.json"))
 
 
