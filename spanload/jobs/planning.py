@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from spanload.functions.exact import utf8_bytes
 from spanload.plans.assign import range_lookup
 from spanload.plans.approx import heavy_hitters
+from spanload.plans.counts import compare_counts
 from spanload.plans.ranges import KeyProfile
 from spanload.sources.tables import read_table
 
@@ -105,22 +106,19 @@ HAVING count(*) * 16 > (SELECT count(account_id) FROM txn_facts)
 def min_ranges_for_cap(spark: SparkSession, root: str, cap: int = 65000, max_n: int = 1024) -> DataFrame:
     """The smallest n (up to max_n) whose txn_id plan keeps every range at most ``cap`` rows.
 
-    No n below ceil(total / cap) can succeed (some range weighs at least
-    total / k >= total / n), and none at all if one key alone exceeds the cap,
-    so the search starts at that bound and each candidate costs one pass over
-    the zones that straddle its boundaries.
+    No n below ceil(total / cap) can succeed, since some range weighs at least total / n.
+    Even weights need few more than that, so the next 32 are compared in one pass, and all
+    others in a second one, however far the answer lies from the bound.
     """
     profile = KeyProfile(txn_facts(spark, root), "txn_id")
     schema = "n_ranges int, ranges int, max_weight bigint"
     if profile.total == 0:
         return spark.createDataFrame([(1, 0, None)], schema)
-    heaviest = profile.heaviest_unit()
-    if heaviest is not None and heaviest > cap:
-        return spark.createDataFrame([(None, None, None)], schema)
-    for n in range(max(1, math.ceil(profile.total / cap)), max_n + 1):
-        plan = profile.plan(n)
-        if plan.max_weight is not None and plan.max_weight <= cap:
-            return spark.createDataFrame([(n, plan.k, plan.max_weight)], schema)
+    least = math.ceil(profile.total / cap)
+    for first, last in ((least, min(least + 31, max_n)), (least + 32, max_n)):
+        best = compare_counts(profile, first, last).where(F.col("max_weight") <= cap).orderBy("n").first()
+        if best:
+            return spark.createDataFrame([tuple(best)], schema)
     return spark.createDataFrame([(None, None, None)], schema)
 
 
