@@ -4,8 +4,8 @@ The probability Jaccard similarity compares texts by their shingles of five word
 weighted by how often they occur. ProbMinHash estimates it: each shingle is a Poisson
 process whose arrivals, faster for larger weights, land in random slots, and the first
 arrival in a slot stays there; a shingle is dropped as soon as its next arrival comes
-too late for every slot. Texts with four equal slots in a row share a bucket. In each
-bucket all texts are first compared with two of them, which links most of what belongs
+too late for every slot. Texts with four equal slots in a row share a bucket. Each
+text is first compared with one or two others of its buckets, which links most of what belongs
 together. Only texts of a bucket that are still apart are then compared with each other, in
 blocks, and a block passes on no more links than it takes to join the classes that belong together.
 """
@@ -149,11 +149,21 @@ def buckets(nodes: DataFrame) -> DataFrame:
 
 
 def candidates(nodes: DataFrame, shared: DataFrame) -> DataFrame:
-    """Pairs (node, other) to compare first: in each bucket every text with the first and the last."""
+    """Pairs (node, other, whole) to compare first: in each bucket every text with the first and
+    the last. These are all pairs of a bucket with up to three texts, and ``whole`` marks them."""
     spread = _texts(nodes).select("node", F.explode("bands").alias("band"))
     other = F.explode(F.array("low", "high")).alias("rank")
-    pairs = spread.join(shared, "band").select("node", "band", other).select("node", F.col("rank").bitwiseXOR(F.xxhash64("band")).alias("other"))
-    return pairs.where("node <> other").select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct()
+    pairs = spread.join(shared, "band").select("node", "band", "texts", other).select("node", "texts", F.col("rank").bitwiseXOR(F.xxhash64("band")).alias("other"))
+    ordered = [F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")]
+    return pairs.where("node <> other").groupBy(*ordered).agg((F.min("texts") <= 3).alias("whole"))
+
+
+def one_for_each(pairs: DataFrame) -> DataFrame:
+    """(node, other): of all pairs of larger buckets only enough for each text to be in one."""
+    larger = pairs.where("not whole")
+    first = larger.groupBy("other").agg(F.min("node").alias("node")).select("node", "other")
+    second = larger.groupBy("node").agg(F.min("other").alias("other"))
+    return pairs.where("whole").select("node", "other").union(first).union(second).distinct()
 
 
 def members(nodes: DataFrame, shared: DataFrame, labels: DataFrame) -> DataFrame:
@@ -297,8 +307,9 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY, doc_id: str =
     is connected with by links of similarity ``least`` or more.
 
     Copies, which have the same words, count as one text from the start, however many
-    there are. Each text is first compared with one other of its buckets; of all other
-    pairs that share a bucket only those are compared that do not yet belong together. Documents without
+    there are. Each text is first compared with one other of its buckets, and with a second
+    one if that leaves them apart; of all other pairs that share a bucket only those are
+    compared that do not yet belong together. Documents without
     words (nulls, empty texts) and those without a partner are classes of their own.
     Repeated rows give repeated results. Ids may be of any type that has an order.
     """
@@ -319,7 +330,7 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY, doc_id: str =
     labels = components(links)
     of = lambda side, name: labels.select(F.col("node").alias(side), F.col("label").alias(name))
     apart = pairs.join(one_each, ["node", "other"], "left_anti").join(of("node", "_a"), "node", "left").join(of("other", "_b"), "other", "left")
-    apart = apart.where("_a is null or _b is null or _a <> _b").select("node", "other")
+    apart = one_for_each(apart.where("_a is null or _b is null or _a <> _b").select("node", "other", "whole"))
     links = links.union(written(similar(apart, sets, least), "near-duplicate-links"))
     inside = written(members(nodes, shared, components(links)), "near-duplicate-members")
     labels = components(links.union(written(joining_links(inside, sets, least), "near-duplicate-links")))
