@@ -32,23 +32,25 @@ def _after(ev: DataFrame, marks: DataFrame, mark: str) -> DataFrame:
     return j.where(F.col(mark).isNull() | (F.col("_pos") > F.col(mark))).drop(mark)
 
 
-def _bump(v: Column, n: Column, first_error: Column, after_error: Column) -> Column:
+def _bump(v: Column, n: Column, first_error: Column, from_error: Column) -> Column:
     """Applies a tail of n DONE/ERROR events to the counter text ``v``."""
     readable = F.coalesce(is_integer_text(v), F.lit(False))
     blank = v.isNull() | (F.trim(v) == "")
     return (
         F.when(readable & (n > 0), add_to_integer(v, n))
-        .when(blank & first_error.isNotNull(), (after_error + 1).cast("decimal(38,0)").cast("string"))
+        .when(blank & first_error.isNotNull(), from_error.cast("string"))
         .otherwise(v)
     )
 
 
 def replay_events(base: DataFrame, events: DataFrame, key: str = "name", value: str = "value") -> DataFrame:
     """The table ``base`` after applying ``events`` (op, key, value, event_ts,
-    event_id; each event once) in order."""
+    event_id; each event once) in order. A DONE or ERROR event counts as often as its
+    column ``times`` says, if there is one."""
     scratch_root(events.sparkSession)
     ev = events.where(F.col(key).isNotNull()).select(
-        F.upper(key).alias(K), F.struct("event_ts", "event_id").alias("_pos"), "op", F.col(value).alias("_val")
+        F.upper(key).alias(K), F.struct("event_ts", "event_id").alias("_pos"), "op", F.col(value).alias("_val"),
+        (F.col("times") if "times" in events.columns else F.lit(1)).alias("_times"),
     )
     # The events feed every step below; checkpointing them (to the shared
     # folder) keeps each step from re-reading and re-deduplicating the input.
@@ -58,7 +60,7 @@ def replay_events(base: DataFrame, events: DataFrame, key: str = "name", value:
     live = _after(ev, resets, "_reset")
     # 2. The first event after it (it creates the row when none is left) and the last SET.
     marks = live.groupBy(K).agg(
-        F.min(F.struct("_pos", "op", "_val")).alias("_first"),
+        F.min(F.struct("_pos", "op", "_val", "_times")).alias("_first"),
         F.max(F.when(F.col("op") == "SET", F.struct("_pos", "_val"))).alias("_set"),
     )
     has_base = base.where(F.col(key).isNotNull()).select(F.upper(key).alias(K)).distinct().withColumn("_base", F.lit(True))
@@ -68,7 +70,7 @@ def replay_events(base: DataFrame, events: DataFrame, key: str = "name", value:
         K,
         created.alias("_created"),
         F.col("_first").isNotNull().alias("_alive"),
-        F.when(F.col("_first.op") == "SET", F.col("_first._val")).otherwise(F.lit("1")).alias("_v0"),
+        F.when(F.col("_first.op") == "SET", F.col("_first._val")).otherwise(F.col("_first._times").cast("string")).alias("_v0"),
         F.col("_set._val").alias("_setval"),
         F.col("_set").isNotNull().alias("_hasset"),
         F.coalesce(F.col("_set._pos"), F.when(created, F.col("_first._pos"))).alias("_start"),
@@ -76,16 +78,16 @@ def replay_events(base: DataFrame, events: DataFrame, key: str = "name", value:
     # 3. The counter events after the last value was set: how many, and the first ERROR.
     tail = _after(live, keys, "_start")
     counts = tail.groupBy(K).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(F.when(F.col("op") == "ERROR", F.col("_pos"))).alias("_err")
+        F.sum("_times").alias("_n"), F.min(F.when(F.col("op") == "ERROR", F.col("_pos"))).alias("_err")
     )
-    # 4. Events after that first ERROR, which count once a blank counter became a number.
+    # 4. Events from that first ERROR on, which count for a counter that was blank until then.
     flagged = counts.where(F.col("_err").isNotNull())
-    after_err = tail.join(flagged.select(K, "_err"), K).where(F.col("_pos") > F.col("_err")).groupBy(K).agg(
-        F.count(F.lit(1)).alias("_after_err")
+    from_err = tail.join(flagged.select(K, "_err"), K).where(F.col("_pos") >= F.col("_err")).groupBy(K).agg(
+        F.sum("_times").alias("_from_err")
     )
-    summary = keys.join(counts, K, "left").join(after_err, K, "left").select(
+    summary = keys.join(counts, K, "left").join(from_err, K, "left").select(
         K, "_created", "_alive", "_v0", "_setval", "_hasset",
-        F.coalesce("_n", F.lit(0)).alias("_n"), "_err", F.coalesce("_after_err", F.lit(0)).alias("_ae"),
+        F.coalesce("_n", F.lit(0)).alias("_n"), "_err", "_from_err",
     ).checkpoint()
 
     def final(v0: Column) -> Column:
@@ -96,17 +98,49 @@ def replay_events(base: DataFrame, events: DataFrame, key: str = "name", value:
     kept = (
         b.join(summary.where(~F.col("_created")), K)
         .withColumn("_v", final(F.col(value)))
-        .withColumn(value, _bump(F.col("_v"), F.col("_n"), F.col("_err"), F.col("_ae")))
+        .withColumn(value, _bump(F.col("_v"), F.col("_n"), F.col("_err"), F.col("_from_err")))
         .select(*base.columns)
     )
     born = summary.where(F.col("_created") & F.col("_alive")).withColumn("_v", final(F.col("_v0")))
     born = born.select(
         *[
             F.col(K).alias(c) if c == key else (
-                _bump(F.col("_v"), F.col("_n"), F.col("_err"), F.col("_ae")).alias(c) if c == value
+                _bump(F.col("_v"), F.col("_n"), F.col("_err"), F.col("_from_err")).alias(c) if c == value
                 else F.lit(None).cast(base.schema[c].dataType).alias(c)
             )
             for c in base.columns
         ]
     )
     return untouched.unionByName(kept).unionByName(born)
+
+
+def condense_events(events: DataFrame, *groups: str) -> DataFrame:
+    """(groups..., steps): what the events of each group do, in at most four steps that
+    :func:`replay_events` takes in their place.
+
+    ``events`` has op, value, event_ts and event_id, each event once. Of one key's events
+    between two moments only these matter: the last RESET, the last SET after it, and
+    of the counts that follow, how many come before the first ERROR and how many from it on.
+    """
+    scratch_root(events.sparkSession)
+    by = list(groups)
+    ev = events.select(*by, F.struct("event_ts", "event_id").alias("_pos"), "op", "value").checkpoint()
+    last = lambda op: F.max(F.when(F.col("op") == op, F.struct("_pos", "value")))
+    marks = ev.groupBy(*by).agg(last("RESET").alias("_reset"), last("SET").alias("_set"), F.max(F.when(F.col("op").isin("RESET", "SET"), F.col("_pos"))).alias("_start"))
+    tail = ev.join(marks.select(*by, "_start"), by).where(F.col("_start").isNull() | (F.col("_pos") > F.col("_start"))).drop("_start")
+    errors = tail.where(F.col("op") == "ERROR").groupBy(*by).agg(F.min("_pos").alias("_error"))
+    late = F.coalesce(F.col("_pos") >= F.col("_error"), F.lit(False))
+    counted = tail.join(errors, by, "left").groupBy(*by).agg(
+        F.min(F.when(~late, F.col("_pos"))).alias("_done"), F.count_if(~late).alias("_dones"), F.first("_error").alias("_error"), F.count_if(late).alias("_errors")
+    )
+
+    def step(pos: str, op: str, value: Column, times: Column) -> Column:
+        fields = F.col(f"{pos}.event_ts").alias("event_ts"), F.col(f"{pos}.event_id").alias("event_id")
+        return F.when(F.col(pos).isNotNull(), F.struct(*fields, F.lit(op).alias("op"), value.alias("value"), times.alias("times")))
+
+    none, once = F.lit(None).cast("string"), F.lit(1).cast("long")
+    live_set = F.when(F.col("_set._pos") == F.col("_start"), F.col("_set._pos"))
+    found = marks.join(counted, by, "left").withColumn("_reset", F.col("_reset._pos")).withColumn("_live", live_set)
+    steps = [step("_reset", "RESET", none, once), step("_live", "SET", F.col("_set.value"), once),
+             step("_done", "DONE", none, F.col("_dones")), step("_error", "ERROR", none, F.col("_errors"))]
+    return found.select(*by, F.array_compact(F.array(*steps)).alias("steps"))

@@ -4,23 +4,17 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spanload.operators.replay import replay_events
+from spanload.operators.replay import condense_events, replay_events
+from spanload.streaming.arrivals import arrivals_like, keep_arrivals
 from spanload.streaming.publish import publish_version, restore_table
 
-
-# The event log is partitioned by a hash of the upper-cased key into this many
-# buckets; the list of buckets a batch touches is at most this long.
-LOG_BUCKETS = 256
-BUCKET = "key_bucket"
-
-
-def key_bucket(key: Column) -> Column:
-    """The log bucket of a key, the same for every spelling of it."""
-    return F.pmod(F.xxhash64(F.upper(key)), F.lit(LOG_BUCKETS)).cast("int")
+KEY, DAY = "event_key", "event_day"
+#: The day of events without a time, which apply before all others.
+BEFORE_ALL = -(2**31)
 
 
 def replay_stream(
@@ -32,47 +26,45 @@ def replay_stream(
     root: str,
     checkpoint: str,
     key: str = "name",
+    value: str = "value",
 ) -> DataFrame:
     """Keeps ``table`` equal to ``base`` with every event that has arrived applied
     in (event_ts, event_id) order, each event_id once.
 
-    Each micro-batch appends its new events to an event log (a replayed batch
-    adds a second copy, which the event_id de-duplication removes), then recomputes
-    only the keys it touched from their whole logged history, so a late event
-    takes its place in time. The new state is published as a table version.
+    Each micro-batch keeps its events in order of their day and condenses anew only the days
+    of the keys it touched, to at most four steps for a key and day. The keys' values follow
+    from the steps of all their days, so a late event takes its place in time without a second
+    look at the other days. The new state is published as a table version. A batch that
+    runs again changes nothing. Events without a key are left out; those without a time come first.
     """
-    log_root = f"{root.rstrip('/')}/events"
-    state_root = f"{root.rstrip('/')}/state"
+    root = root.rstrip("/")
+    events_root, steps_root, state_root = f"{root}/events", f"{root}/steps", f"{root}/state"
     if not restore_table(spark, table, state_root):
         publish_version(spark, base, table, state_root, "initial")
     stream = spark.readStream.schema(events_schema).parquet(events_path)
 
-    logged_schema = T.StructType(events_schema.fields + [T.StructField(BUCKET, T.IntegerType(), True)])
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        written = f"{log_root}/batch_id={batch_id}/{uuid.uuid4().hex[:8]}"
-        rows = batch.where(F.col(key).isNotNull()).withColumn(BUCKET, key_bucket(F.col(key)))
-        rows.sortWithinPartitions(BUCKET).write.parquet(written)
-        # The rest reads the copy just written, so the batch is computed once.
-        # Log files are sorted by key bucket, so the bucket filter below reaches
-        # the Parquet scan and skips row groups of keys this batch did not touch.
-        mine_now = spark.read.schema(logged_schema).parquet(written)
-        buckets = sorted(r[0] for r in mine_now.select(BUCKET).distinct().collect())
-        logged = (
-            spark.read.schema(logged_schema)
-            .parquet(f"{log_root}/*/*")
-            .where(F.col(BUCKET).isin(buckets))
-            .drop(BUCKET)
-            .dropDuplicates(["event_id"])
+        day = F.coalesce(F.unix_date(F.to_date("event_ts")), F.lit(BEFORE_ALL))
+        rows = batch.where(F.col(key).isNotNull()).select(
+            F.upper(key).alias(KEY), day.alias(DAY), "event_ts", "event_id", "op", F.col(value).alias("value")
         )
-        touched = mine_now.select(F.upper(key).alias("_k")).distinct()
-        history = logged.join(touched, F.upper(logged[key]) == touched["_k"], "left_semi")
+        new = keep_arrivals(rows, events_root, batch_id, DAY)
+        if new.isEmpty():
+            return
+        history = arrivals_like(new, events_root, DAY, KEY, DAY).dropDuplicates(["event_id"])
+        version = F.struct(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(uuid.uuid4().hex).alias("attempt"))
+        condensed = condense_events(history, KEY, DAY).withColumn("version", version)
+        touched = keep_arrivals(condensed, steps_root, batch_id, KEY)
+        # Of a day that was condensed more than once, the last version holds all its events.
+        latest = arrivals_like(touched, steps_root, KEY, KEY).groupBy(KEY, DAY).agg(F.max_by("steps", "version").alias("steps"))
+        steps = latest.select(F.col(KEY).alias(key), F.inline("steps")).withColumnRenamed("value", value)
+
+        keys = touched.select(KEY).distinct()
         spark.catalog.refreshTable(table)
         current = spark.table(table)
-        keep = current.join(touched, F.upper(current[key]) == touched["_k"], "left_anti")
-        mine = base.join(touched, F.upper(base[key]) == touched["_k"], "left_semi")
-        new_state = keep.unionByName(replay_events(mine, history, key))
-        publish_version(spark, new_state, table, state_root, batch_id)
+        others = current.join(keys, F.upper(current[key]) == keys[KEY], "left_anti")
+        mine = base.join(keys, F.upper(base[key]) == keys[KEY], "left_semi")
+        publish_version(spark, others.unionByName(replay_events(mine, steps, key, value)), table, state_root, batch_id)
 
     query = (
         stream.writeStream.foreachBatch(apply)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from bags import bag, diff
 from brute import replay
 from spanload.jobs.streams import param_event_replay_stream
-from spanload.operators.replay import replay_events
+from spanload.operators.replay import condense_events, replay_events
 from spanload.sources.tables import read_table
-from spanload.streaming.replay import LOG_BUCKETS, key_bucket
+from spanload.streaming.arrivals import arrivals_like, keep_arrivals
+from spanload.workspace import new_location, new_name
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -56,7 +58,6 @@ def test_tables(spark, data_dir, folder):
 
 def test_stream_over_several_batches_with_late_events(spark):
     from spanload.streaming.replay import replay_stream
-    from spanload.workspace import new_location, new_name
 
     where = new_location(spark, "replay_test")
     base_rows = [("K", "5", None)]
@@ -77,8 +78,30 @@ def test_stream_over_several_batches_with_late_events(spark):
         assert bag(got) == bag(want), diff(bag(got), bag(want))
 
 
-def test_log_bucket_ignores_key_spelling(spark):
-    df = spark.createDataFrame([("done_x",), ("DONE_X",), ("Done_X",), ("other",)], "name string")
-    got = [r[0] for r in df.select(key_bucket(F.col("name"))).collect()]
-    assert got[0] == got[1] == got[2]
-    assert all(0 <= b < LOG_BUCKETS for b in got)
+
+def test_condensed_days_replay_like_all_their_events(spark):
+    # Made-up histories: every order of operations, over counters that are numbers, blank, text or missing.
+    draw = random.Random(5)
+    base_rows = [("K1", "5", "d"), ("k2", None, None), ("K3", " ", None), ("K4", "text", None), ("K1", "9", None)]
+    rows = [
+        (i, draw.randrange(4 * 24 * 60), draw.choice(["DONE"] * 4 + ["ERROR"] * 2 + ["SET", "RESET"]), f"K{draw.randrange(60)}", draw.choice([None, "", "7", "x"]))
+        for i in range(700)
+    ]
+    events = _events(spark, rows).withColumn("day", F.to_date("event_ts"))
+    steps = condense_events(events, "name", "day")
+    assert steps.where(F.size("steps") > 4).isEmpty()
+    base = spark.createDataFrame(base_rows, "name string, value string, description string")
+    got = replay_events(base, steps.select("name", F.inline("steps"))).collect()
+    want = replay(base_rows, [(r[0], T0 + dt.timedelta(minutes=r[1]), r[2], r[3], r[4]) for r in rows])
+    assert bag(got) == bag(want), diff(bag(got), bag(want))
+
+
+def test_stream_reads_only_the_days_that_a_batch_touches(spark):
+    where = new_location(spark, "arrivals_test")
+    schema = "event_key string, event_day int, event_id long"
+    keep_arrivals(spark.createDataFrame([("A", 1, 1), ("A", 2, 2), ("B", 2, 3)], schema), where, 0, "event_day")
+    new = keep_arrivals(spark.createDataFrame([("A", 2, 4)], schema), where, 1, "event_day")
+    found = arrivals_like(new, where, "event_day", "event_key", "event_day")
+    assert sorted(r["event_id"] for r in found.collect()) == [2, 4]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(event_day,2), LessThanOrEqual(event_day,2)" in plan
