@@ -73,8 +73,16 @@ def can_stride(dtype: T.DataType) -> bool:
     return isinstance(dtype, (T.NumericType, T.DateType, T.TimestampType))
 
 
+def can_chunk(plan: RangePlan) -> bool:
+    """Whether a database finds each key in just one range of the plan. It may order text
+    otherwise than Spark, for instance without regard to case, and would then read rows twice."""
+    return not isinstance(plan.dtype, T.StringType)
+
+
 def scan_chunked(
     spark: SparkSession, url: str, table: str, key: str, plan: RangePlan, properties: dict[str, str], quote: str = '"'
 ) -> DataFrame:
-    """The whole table, read with one task per planned range plus one for the rest."""
+    """The whole table, read with one task per planned range plus one for the rest; in one piece if the key is text."""
+    if not can_chunk(plan):
+        return spark.read.jdbc(url, table, properties=properties)
     return spark.read.jdbc(url, table, predicates=range_predicates(plan, key, quote), properties=properties)
