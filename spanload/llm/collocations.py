@@ -1,20 +1,22 @@
 """Collocations: phrases whose words occur together far more often than apart.
 
 All phrases are counted in suffix trees that are cut off at the longest phrase and built
-piecewise. A first pass counts words and pairs of words, the prefixes that the trees hang
-from. A second pass sends each longer suffix to the group of its prefix; groups are sized
-by a memory budget, a prefix too frequent for one group is spread over all, and each group
-builds its own subtrees from sorted suffixes. A node's count is the sum of its leaves.
+piecewise. A first pass counts words, a second the pairs of frequent words, which are the
+prefixes that the trees hang from. A third sends each longer suffix to the group of its
+prefix; groups are sized by a memory budget, a prefix too frequent for one group is spread over
+all, and each group builds its own subtrees from sorted suffixes. A node's count is the sum of
+its leaves.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,102 +26,154 @@ from spanload.workspace import new_location
 
 LONGEST = 4
 LEAST = 30
-#: What parts pieces becomes a line break; letters A-Z become small; blanks and tabs part words.
-PIECE_BYTES = bytes(10 if b in b".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
-#: Distinct suffixes that a task counts before it passes them on.
-HELD_SUFFIXES = 400_000
+#: What parts pieces becomes a line break; letters A-Z become small; tabs become blanks.
+PIECE_BYTES = bytes(10 if b in b".,;:!?\n\v\f\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
+#: Words that a task holds as numbers before it counts them and passes the counts on.
+HELD_WORDS = 3_000_000
+#: Bytes of text that are parted into words at once.
+BLOCK_BYTES = 1 << 22
 #: Occurrences whose suffixes form one group.
 GROUP_OCCURRENCES = 5_000_000
 #: A prefix with more than this share of all occurrences is spread over all groups, so there are at most 1,000.
 SPREAD_SHARE = 0.001
-#: Bits of the table that tells rare pairs; it errs only by taking some for frequent.
+#: Bits of a table that tells rare words or pairs; it errs only by taking some for frequent.
 FILTER_BITS = 1 << 26
 
 UNKNOWN = "und"
 
 
-def pieces_of(text: str | None) -> Iterator[list[bytes]]:
-    """The words of each piece of a text."""
-    for piece in (text or "").encode().translate(PIECE_BYTES).split(b"\n"):
-        words = piece.split()
-        if words:
-            yield words
+class Vocabulary(dict):
+    """Numbers words as they come. 0 is the end of a piece, 1 the empty word between two blanks."""
 
+    def __init__(self) -> None:
+        super().__init__({b"\n": 0, b"": 1})
 
-def _counted(docs: DataFrame, names: list[str], count: Callable[[str, list[bytes], Counter], None]) -> DataFrame:
-    """(lang, *names, n): what ``count`` puts into the counter for each piece, summed within tasks."""
-    schema = T.StructType([T.StructField("lang", T.StringType()), *[T.StructField(c, T.StringType()) for c in names], T.StructField("n", T.LongType())])
-    arrow = to_arrow_schema(schema)
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
 
-    def flush(held: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
-        for lang, counter in held.items():
-            if counter:
-                columns = [pa.array(c, pa.binary()).cast(pa.string()) for c in zip(*counter)]
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(counter), pa.string()), *columns, pa.array(counter.values(), pa.int64())], schema=arrow)
-                counter.clear()
+    def numbers(self, texts: list[bytes]) -> np.ndarray:
+        """The words of the texts, with a 0 after each piece."""
+        words = b"\n".join([*texts, b""]).translate(PIECE_BYTES).replace(b"\n", b" \n ").split(b" ")
+        numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return numbers[numbers != 1]
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, Counter] = {}
-        for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                counter = held.setdefault(lang, Counter())
-                for words in pieces_of(text.as_py()):
-                    count(lang, words, counter)
-                if sum(map(len, held.values())) >= HELD_SUFFIXES:
-                    yield from flush(held)
-        yield from flush(held)
 
-    return docs.mapInArrow(rows, schema)
+def _text_blocks(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
+    """The texts of a batch by language, some megabytes at a time."""
+    waiting: dict[str, list[bytes]] = defaultdict(list)
+    size: dict[str, int] = defaultdict(int)
+    for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        waiting[lang].append(text.as_py())
+        size[lang] += len(waiting[lang][-1])
+        if size[lang] >= BLOCK_BYTES:
+            yield lang, waiting.pop(lang)
+            del size[lang]
+    yield from waiting.items()
 
 
-def count_pairs(docs: DataFrame) -> DataFrame:
-    """(lang, first, second, n): how often each word is followed by each other; by "" at the end of a piece."""
+def _distinct(phrases: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of a table of word numbers below ``words``, and how often each occurs."""
+    code = phrases[:, 0]
+    for at in range(1, phrases.shape[1]):
+        if at > 1:  # three numbers side by side may not fit 64 bits, a rank and a number do
+            code = np.unique(code, return_inverse=True)[1]
+        code = code * words + phrases[:, at]
+    _, first, n = np.unique(code, return_index=True, return_counts=True)
+    return phrases[first], n
 
-    def count(lang: str, words: list[bytes], counter: Counter) -> None:
-        counter.update(zip(words, [*words[1:], b""]))
 
-    return _counted(docs, ["first", "second"], count).groupBy("lang", "first", "second").agg(F.sum("n").alias("n"))
+def _slot(lang: str, *checksums: np.ndarray, slots: int) -> np.ndarray:
+    """Where the phrases with these checksums of their words lie in a filter."""
+    at = zlib.crc32(lang.encode())
+    for checksum in checksums:
+        at = at * 31 + checksum
+    return at % slots
 
 
-def pair_filter(frequent: DataFrame) -> np.ndarray:
-    """A bit for each checksum that a frequent pair has; its size does not depend on the data."""
-    slots = frequent.select((F.crc32(F.concat_ws(" ", "lang", "first", "second")) % FILTER_BITS).cast("int").alias("slot"))
+def frequency_filter(frequent: DataFrame) -> np.ndarray:
+    """Whether some frequent phrase (lang, phrase) has a slot, for each slot; the size does not depend on the data."""
+    checksum = F.aggregate(F.split("phrase", " "), F.crc32("lang"), lambda at, word: at * 31 + F.crc32(word))
+    slots = frequent.select((checksum % FILTER_BITS).cast("int").alias("slot"))
     filled = slots.groupBy(F.expr("slot div 8").alias("at")).agg(F.bit_or(F.expr("shiftleft(1, slot % 8)")).alias("bits")).toArrow()
     table = np.zeros(FILTER_BITS // 8, np.uint8)
     table[filled["at"].to_numpy()] = filled["bits"].to_numpy()
     return table
 
 
-class Frequent(dict):
-    """Whether pairs of one language may be frequent, remembered for those met last."""
+def _may_be_frequent(table: np.ndarray, lang: str, *checksums: np.ndarray) -> np.ndarray:
+    slot = _slot(lang, *checksums, slots=8 * len(table))
+    return (table[slot >> 3] >> (slot & 7) & 1).astype(bool)
+
+
+def _counted(docs: DataFrame, names: dict[str, slice], find: Callable[[str, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """(lang, *names, n): how often each phrase that ``find`` gives occurs, summed within tasks.
+
+    ``find`` takes a language, word numbers with a 0 after each piece, and the checksum of
+    each numbered word; it gives a row of word numbers for each occurrence, filled up with
+    0. Each name takes its slice of the row as text.
+    """
+    schema = T.StructType([T.StructField("lang", T.StringType()), *[T.StructField(c, T.StringType()) for c in names], T.StructField("n", T.LongType())])
+    arrow = to_arrow_schema(schema)
+
+    def count(vocabulary: Vocabulary, held: dict[str, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        checksums = np.fromiter(map(zlib.crc32, vocabulary), np.int64, len(vocabulary))
+        words = pa.array(vocabulary, pa.binary()).cast(pa.string())
+        for lang, numbers in held.items():
+            phrases, n = _distinct(find(lang, np.concatenate(numbers), checksums), len(vocabulary))
+            parts = [words.take(pa.array(column, mask=column == 0)) for column in phrases.T]
+            texts = [pc.binary_join_element_wise(*parts[part], " ", null_handling="skip") for part in names.values()]
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), *texts, pa.array(n, pa.int64())], schema=arrow)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, held, size = Vocabulary(), defaultdict(list), 0
+        for batch in batches:
+            for lang, texts in _text_blocks(batch):
+                held[lang].append(vocabulary.numbers(texts))
+                size += len(held[lang][-1])
+                if size >= HELD_WORDS:
+                    yield from count(vocabulary, held)
+                    vocabulary, held, size = Vocabulary(), defaultdict(list), 0
+        yield from count(vocabulary, held)
+
+    counted = docs.select("lang", F.col("text").cast("binary")).mapInArrow(rows, schema)
+    return counted.groupBy("lang", *names).agg(F.sum("n").alias("n"))
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """(lang, phrase, n): how often each word occurs."""
+    return _counted(docs, {"phrase": slice(0, 1)}, lambda lang, numbers, checksums: numbers[numbers > 0][:, None])
+
+
+def count_pairs(docs: DataFrame, table: np.ndarray) -> DataFrame:
+    """(lang, phrase, n): how often each word that may be frequent is followed by each other such word."""
+    shared = docs.sparkSession.sparkContext.broadcast(table)
 
-    def __init__(self, lang: str, table: np.ndarray):
-        self.lang, self.table = lang.encode(), table
+    def find(lang: str, numbers: np.ndarray, checksums: np.ndarray) -> np.ndarray:
+        good = (_may_be_frequent(shared.value, lang, checksums) & (np.arange(len(checksums)) > 0))[numbers]
+        at = np.flatnonzero(good[:-1] & good[1:])
+        return np.stack([numbers[at], numbers[at + 1]], axis=1)
 
-    def __missing__(self, pair: tuple[bytes, bytes]) -> bool:
-        if len(self) > HELD_SUFFIXES:
-            self.clear()
-        slot = zlib.crc32(b" ".join((self.lang, *pair))) % (8 * len(self.table))
-        found = self[pair] = bool(self.table[slot >> 3] >> (slot & 7) & 1)
-        return found
+    return _counted(docs, {"phrase": slice(0, 2)}, find)
 
 
 def count_suffixes(docs: DataFrame, table: np.ndarray, longest: int) -> DataFrame:
     """(lang, prefix, rest, n): suffixes of 3 to ``longest`` words, the first two apart from the rest.
     They end before the first rare pair, since no frequent phrase goes beyond it."""
     shared = docs.sparkSession.sparkContext.broadcast(table)
-    known: dict[str, Frequent] = {}
 
-    def count(lang: str, words: list[bytes], counter: Counter) -> None:
-        if lang not in known:
-            known[lang] = Frequent(lang, shared.value)
-        good = [*map(known[lang].__getitem__, zip(words, words[1:])), False]
-        for i, both in enumerate(zip(good, good[1:])):
-            if both == (True, True):
-                end = min(good.index(False, i + 2) + 1, i + longest)
-                counter[b" ".join(words[i : i + 2]), b" ".join(words[i + 2 : end])] += 1
+    def find(lang: str, numbers: np.ndarray, checksums: np.ndarray) -> np.ndarray:
+        numbers = np.concatenate([numbers, np.zeros(longest, np.int64)])
+        word = checksums[numbers]
+        good = _may_be_frequent(shared.value, lang, word[:-1], word[1:]) & (numbers[:-1] > 0) & (numbers[1:] > 0)
+        at = np.flatnonzero(good[:-1] & good[1:])
+        columns, on = [numbers[at], numbers[at + 1], numbers[at + 2]], np.ones(len(at), bool)
+        for k in range(3, longest):
+            on = on & good[at + k - 1]
+            columns.append(np.where(on, numbers[at + k], 0))
+        return np.stack(columns, axis=1)
 
-    return _counted(docs, ["prefix", "rest"], count)
+    return _counted(docs, {"prefix": slice(0, 2), "rest": slice(2, longest)}, find)
 
 
 def subtrees(suffixes: DataFrame) -> DataFrame:
@@ -175,23 +229,25 @@ def count_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, l
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(lang), F.lit(UNKNOWN)).alias("lang"), F.col(text).alias("text")).where("text is not null")
-    at = [new_location(spark, f"phrase-{part}") for part in ("pairs", "counts")]
-    count_pairs(texts).write.parquet(at[0])
-    pairs = spark.read.parquet(at[0])
-    frequent = pairs.where((F.col("n") >= least) & (F.col("second") != ""))
-    words = pairs.groupBy("lang", F.col("first").alias("phrase")).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    found = words.union(frequent.select("lang", F.concat_ws(" ", "first", "second"), "n")) if longest > 1 else words
+    at = {part: new_location(spark, f"phrase-{part}") for part in ("words", "pairs", "counts")}
+    count_words(texts).write.parquet(at["words"])
+    words = spark.read.parquet(at["words"])
+    found = words.where(F.col("n") >= least)
+    if longest > 1:
+        count_pairs(texts, frequency_filter(found)).where(F.col("n") >= least).write.parquet(at["pairs"])
+        pairs = spark.read.parquet(at["pairs"])
+        found = found.union(pairs)
     if longest > 2:
-        total = frequent.agg(F.sum("n")).first()[0] or 0
+        total = pairs.agg(F.sum("n")).first()[0] or 0
         groups = 1 + total // GROUP_OCCURRENCES
-        hot = frequent.where(F.col("n") > total * SPREAD_SHARE).select("lang", F.concat_ws(" ", "first", "second").alias("prefix"), F.lit(True).alias("hot"))
-        suffixes = count_suffixes(texts, pair_filter(frequent), longest).join(F.broadcast(hot), ["lang", "prefix"], "left")
+        hot = pairs.where(F.col("n") > total * SPREAD_SHARE).select("lang", F.col("phrase").alias("prefix"), F.lit(True).alias("hot"))
+        suffixes = count_suffixes(texts, frequency_filter(pairs), longest).join(F.broadcast(hot), ["lang", "prefix"], "left")
         group = F.when(F.col("hot"), F.xxhash64("prefix", "rest")).otherwise(F.xxhash64("prefix"))
         grouped = suffixes.withColumn("group", group).repartition(groups, "lang", "group").select("lang", "prefix", "rest", "n")
         nodes = subtrees(grouped.sortWithinPartitions("lang", "prefix", F.split("rest", " ")))
         found = found.union(nodes.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-    found.write.parquet(at[1])
-    return spark.read.parquet(at[1]), pairs.groupBy("lang").agg(F.sum("n").alias("words"))
+    found.write.parquet(at["counts"])
+    return spark.read.parquet(at["counts"]), words.groupBy("lang").agg(F.sum("n").alias("words"))
 
 
 def _top(rows: DataFrame, group: str, order: list[Column], most: int) -> DataFrame:
