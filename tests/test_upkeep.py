@@ -138,6 +138,12 @@ def test_replaced_requests(spark):
     assert got == {1: 6, 2: 3, 3: 6, 5: 6, 6: None, 7: None, 8: None}
 
 
+def test_superseded_requests_are_found_in_one_pass_over_a_target(spark):
+    """A frame up to the last row is read anew for each row, which takes hours for a busy target."""
+    plan = replaced_by(spark.createDataFrame([request(1)], REQUESTS))._jdf.queryExecution().executedPlan().toString()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_failed_chunks_are_reloaded(spark):
     src, target = spark.range(40), new_name("failed")
     copy_table(src.where("id < 15"), target, "id", 4)
