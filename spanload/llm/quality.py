@@ -9,7 +9,8 @@ at the share of bad ones among them, parts good from bad.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spanload.sinks.tables import write_side_table
+
 #: Documents whose worth lies at the cutoff have this score.
 CUTOFF_SCORE = 0.3
 
@@ -66,40 +69,85 @@ def fit(features: np.ndarray, good: np.ndarray, pairs: int = 200_000, ridge: flo
     width = features.shape[1] if features.ndim == 2 else len(features_of(""))
     better, worse = np.flatnonzero(good == 1), np.flatnonzero(good == 0)
     if not len(better) or not len(worse):
-        return Ranking([0.0] * width, 0.0 if len(better) or not len(worse) else np.inf)
+        return _all_alike(width, len(better), len(worse))
     draw = np.random.default_rng(seed)
     scale = features.std(axis=0) + 1e-6
     gaps = (features[draw.choice(better, pairs)] - features[draw.choice(worse, pairs)]) / scale
+    weights = _newton(lambda weights: _slopes(gaps, weights), pairs, width, ridge, rounds) / scale
+    return Ranking(weights.tolist(), float(np.quantile(features @ weights, len(worse) / len(good))))
+
+
+def _all_alike(width: int, good: int, bad: int) -> Ranking:
+    return Ranking([0.0] * width, 0.0 if good or not bad else np.inf)
+
+
+def _slopes(gaps: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and second derivatives of the logistic loss, summed over pairs with these feature differences."""
+    lost = 1 / (1 + np.exp(np.clip(gaps @ weights, -50, 50)))
+    return gaps.T @ lost, (gaps * (lost * (1 - lost))[:, None]).T @ gaps
+
+
+def _newton(slopes: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], pairs: int, width: int, ridge: float, rounds: int) -> np.ndarray:
     weights = np.zeros(width)
     for _ in range(rounds):
-        lost = 1 / (1 + np.exp(np.clip(gaps @ weights, -50, 50)))
-        gradient = gaps.T @ lost / pairs - ridge * weights
-        curve = (gaps * (lost * (1 - lost))[:, None]).T @ gaps / pairs + ridge * np.eye(width)
-        step = np.linalg.solve(curve, gradient)
+        slope, curve = slopes(weights)
+        step = np.linalg.solve(curve / pairs + ridge * np.eye(width), slope / pairs - ridge * weights)
         weights += step
         if np.abs(step).max() < 1e-6:
             break
-    weights /= scale
-    return Ranking(weights.tolist(), float(np.quantile(features @ weights, len(worse) / len(good))))
+    return weights
 
 
-def learn_ranking(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality", max_labels: int = 20_000) -> Ranking:
-    """Learns from documents labelled 1 (good) or 0; rows without a label teach nothing.
+def learn_ranking(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality", ridge: float = 1e-3, rounds: int = 30) -> Ranking:
+    """Learns from all documents labelled 1 (good) or 0; rows without a label teach nothing.
 
-    Of more than ``max_labels`` labels a share of about that many is used, chosen by a
-    hash of the id. They are few enough to be sent to the documents, which stay in place.
+    Labelled documents are dealt into groups of a few hundred by a hash of the id, and each
+    good one is compared with each bad one of its group. If one kind is rare, its documents
+    join several groups, so that every group has both. Tasks add up the groups' derivatives;
+    only these sums come to the driver.
     """
+    spark = docs.sparkSession
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("_labelled"), F.col(label).alias("_label"))
-    n = known.count()
-    if n > max_labels:
-        known = known.where(F.pmod(F.xxhash64("_labelled"), F.lit(1 << 20)) < (max_labels * (1 << 20)) // n)
-    rows = (
-        docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
-        .join(F.broadcast(known), F.col("_id") == F.col("_labelled"))
-        .select("_label", features(F.col("_text")).alias("_features"))
-        .collect()
-    )
-    return fit(np.array([r[1] for r in rows]), np.array([r[0] for r in rows]))
+    rated = docs.select(F.col(doc_id).alias("_id"), features(F.col(text)).alias("_features")).join(known, F.col("_id") == F.col("_labelled"))
+    rated = write_side_table(spark, rated.select("_id", "_label", "_features"), "labelled_features")
+    width = len(features_of(""))
+    feature = [F.col("_features")[i] for i in range(width)]
+    good, bad, *spread = rated.agg(F.count_if(F.col("_label") == 1), F.count_if(F.col("_label") == 0), *map(F.stddev_pop, feature)).first()
+    if not good or not bad:
+        return _all_alike(width, good, bad)
+    scale = np.array(spread) + 1e-6
+    blocks = write_side_table(spark, _comparisons(rated, good, bad), "quality_comparisons")
+    pairs = blocks.agg(F.sum(F.size("good").cast("long") * F.size("bad"))).first()[0]
+
+    def slopes(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            slope, curve = np.zeros(width), np.zeros((width, width))
+            for batch in batches:
+                for better, worse in zip(batch["good"], batch["bad"]):
+                    gaps = (np.stack(better)[:, None] - np.stack(worse)[None]).reshape(-1, width) / scale
+                    first, second = _slopes(gaps, weights)
+                    slope, curve = slope + first, curve + second
+            yield pd.DataFrame({"slope": [slope], "curve": [curve.ravel()]})
+
+        sums = blocks.mapInPandas(add, "slope array<double>, curve array<double>").collect()
+        return np.sum([r[0] for r in sums], axis=0), np.sum([r[1] for r in sums], axis=0).reshape(width, width)
+
+    weights = _newton(slopes, pairs, width, ridge, rounds) / scale
+    worth = reduce(Column.__add__, [f * float(w) for f, w in zip(feature, weights)])
+    around = [(bad - 0.5) / (good + bad), (bad + 0.5) / (good + bad)]
+    return Ranking(weights.tolist(), float(np.mean(rated.agg(F.percentile_approx(worth, around, 100_000)).first()[0])))
+
+
+def _comparisons(rated: DataFrame, good: int, bad: int, size: int = 256, least: int = 64) -> DataFrame:
+    """(good, bad): the features of the documents of each group, about ``size`` of the common kind
+    and ``least`` or more of the rare one, or all if there are fewer."""
+    groups = -(-max(good, bad) // size)
+    apart = max(1, min(groups, min(good, bad) // least))
+    place = lambda n: F.pmod(F.xxhash64("_id"), F.lit(n))
+    rare = F.col("_label") == int(good < bad)
+    dealt = rated.withColumn("_group", F.explode(F.when(rare, F.sequence(place(apart), F.lit(groups - 1).cast("long"), F.lit(apart).cast("long"))).otherwise(F.array(place(groups)))))
+    of = lambda kind: F.array_sort(F.collect_list(F.when(F.col("_label") == kind, F.col("_features"))))
+    return dealt.groupBy("_group").agg(of(1).alias("good"), of(0).alias("bad")).where("size(good) > 0 and size(bad) > 0")
 
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))

@@ -73,6 +73,14 @@ def test_quality_of_odd_texts(spark, texts):
     assert scores[1] == scores[2] and scores[3] > scores[4] and all(0 <= s <= 1 for s in scores.values())
 
 
+def test_every_label_teaches(spark):
+    """One bad document among 30,000 is enough to tell bad from good."""
+    docs = spark.range(30_000).selectExpr("id as doc_id", "if(id = 8, '||| ### |||', 'Some good text.') as text")
+    ranking = quality.learn_ranking(docs, docs.selectExpr("doc_id", "int(doc_id != 8) as quality"))
+    scores = {r[0]: r[1] for r in docs.where("doc_id in (1, 8)").select("doc_id", quality.score(F.col("text"), ranking)).collect()}
+    assert scores[8] < quality.CUTOFF_SCORE < scores[1]
+
+
 def test_quality_without_labels(spark, texts):
     docs = texts([(1, "a"), (2, None)])
     ranking = quality.learn_ranking(docs, spark.createDataFrame([], "doc_id long, quality int"))
