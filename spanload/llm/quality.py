@@ -135,7 +135,8 @@ def learn_ranking(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
     weights = _newton(slopes, pairs, width, ridge, rounds) / scale
     worth = reduce(Column.__add__, [f * float(w) for f, w in zip(feature, weights)])
     around = [(bad - 0.5) / (good + bad), (bad + 0.5) / (good + bad)]
-    return Ranking(weights.tolist(), float(np.mean(rated.agg(F.percentile_approx(worth, around, 100_000)).first()[0])))
+    below, above = rated.agg(F.percentile_approx(worth, around, 100_000)).first()[0]
+    return Ranking(weights.tolist(), below + (above - below) * good / (good + bad))
 
 
 def _comparisons(rated: DataFrame, good: int, bad: int, size: int = 256, least: int = 64) -> DataFrame:
