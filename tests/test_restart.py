@@ -90,3 +90,15 @@ def test_verification_stops_at_the_first_mismatch(spark, monkeypatch):
     counts = iter([(20, 20, True), (20, 19, False), (20, 20, True)])
     monkeypatch.setattr(jobs, "reconcile_counts", lambda *a: next(counts))
     assert [r.matches for r in verify_load(src, target, "id", 2, 5).collect()] == [True, False]
+
+
+def test_loads_prepare_no_audit_that_nobody_reads(spark, monkeypatch):
+    from spanload.load import jobs
+
+    src, target, made = spark.range(20), new_name("audited"), []
+    audit = jobs.refresh_audit
+    monkeypatch.setattr(jobs, "refresh_audit", lambda *a: made.append(a) or audit(*a))
+    result = copy_table(src, target, "id", 2)
+    verify_load(src, target, "id", 2, 2)
+    assert not made
+    assert sorted(r.rows_loaded for r in result.audit.collect()) == [10, 10] and len(made) == 1
