@@ -114,6 +114,6 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """The log-likelihood of every document by a language model learnt from nine tenths of them."""
     docs = read_table(spark, root, "documents")
     model = recurrent_lm.learn_model(docs.where(~_held_out(10, 0)))
-    scored = recurrent_lm.score(docs.select("doc_id", "text", _held_out(10, 0).alias("held_out")), model)
+    scored = recurrent_lm.score(docs.withColumn("held_out", _held_out(10, 0)), model, keep=["doc_id", "held_out"])
     tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", tokens, "base_score", "score")

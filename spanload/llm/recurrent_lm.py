@@ -347,14 +347,16 @@ def _rate(texts: list[str | None], vocabulary: Vocabulary, number: dict[bytes, i
     return rows
 
 
-def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: Model, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Every row of ``docs`` with the log-likelihood of its whole text as
 
     * n_tokens: its words and its end; n_known: those that the training texts have;
     * base_score: the decimal logarithm of its probability by word counts alone;
     * score: the same by the network.
 
-    Columns of these names are replaced. Repeated rows give repeated results.
+    Columns of these names are replaced. Repeated rows give repeated results. All other
+    columns of ``docs`` are returned, or only those in ``keep``: leaving out the texts saves
+    writing them to disk.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast((model.vocabulary, model.weights))
@@ -374,17 +376,20 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
 
     results = ["n_tokens", "n_known", "base_score", "score"]
     at = new_location(spark, "language-model-scores")
-    kept = docs.select(F.struct(*[F.col(c) for c in docs.columns if c not in results]).alias("doc"), rate(F.col(text)).alias("rated"))
+    columns = [F.col(c) for c in (docs.columns if keep is None else keep) if c not in results]
+    kept = docs.select(F.struct(*columns).alias("doc"), rate(F.col(text)).alias("rated"))
     kept.withColumn("row", F.monotonically_increasing_id()).write.parquet(at)
     rated = spark.read.parquet(at)
     others = rated.select("row", F.explode("rated.others").alias("word")).join(model.counts.select("word", "n"), "word", "left")
     n = F.coalesce("n", F.lit(0))
     sums = others.groupBy("row").agg(F.sum(F.log10(n + PRIOR)).alias("logs"), F.count("n").alias("found"))
-    both = rated.join(sums, "row", "left").withColumn("logs", F.coalesce("logs", F.lit(0.0)))
+    # The words themselves stay behind: only numbers meet the sums.
+    both = rated.select("row", "doc", *[f"rated.{c}" for c in results]).join(sums, "row", "left")
+    logs = F.coalesce("logs", F.lit(0.0))
     return both.select(
         "doc.*",
-        "rated.n_tokens",
-        (F.col("rated.n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),
-        (F.col("rated.base_score") + F.col("logs")).alias("base_score"),
-        (F.col("rated.score") + F.col("logs")).alias("score"),
+        "n_tokens",
+        (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),
+        (F.col("base_score") + logs).alias("base_score"),
+        (F.col("score") + logs).alias("score"),
     )

@@ -105,6 +105,21 @@ def test_documents_of_a_table(spark, monkeypatch):
     assert score > 0.9 * base
 
 
+def test_only_kept_columns_are_written_and_joined(spark, monkeypatch):
+    """The text goes to disk only if it's returned, and the words whose counts are joined meet no other rows."""
+    monkeypatch.setattr(lm, "HEAD_WORDS", 1)
+    docs = spark.createDataFrame([(1, "a a b"), (2, "b c"), (3, None)], "id long, text string")
+    model = lm.learn_model(docs)
+    whole, slim = lm.score(docs, model), lm.score(docs, model, keep=["id"])
+    assert whole.columns == ["id", "text", *slim.columns[1:]] and slim.columns[0] == "id"
+    assert sorted(whole.drop("text").collect()) == sorted(slim.collect())
+    written = [f for f in slim.inputFiles() if "language-model-scores" in f]
+    assert spark.read.parquet(*written).select("doc.*").columns == ["id"]
+    for scored in (whole, slim):
+        joined = scored._jdf.queryExecution().optimizedPlan().children().head()
+        assert joined.nodeName() == "Join" and "binary" not in joined.schema().simpleString()
+
+
 def test_nothing_to_learn_from(spark):
     none = spark.createDataFrame([], "text string")
     model = lm.learn_model(none)
