@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -96,6 +97,11 @@ def learn_vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
     return Vocabulary(head["word"].to_pylist(), known, min(LEARNT_WORDS, len(known)), (total[0] or 0) + texts, total[1] + (texts > 0), texts)
 
 
+def _sorted_places(numbers: np.ndarray) -> np.ndarray:
+    """A stable order of numbers from 0 on; numpy sorts those of 16 bits in linear time."""
+    return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
+
+
 class Network:
     """A gated recurrent unit below two softmaxes. All weights are views of one vector.
 
@@ -128,22 +134,29 @@ class Network:
         """The states after each row of ``before``, the words read; an end starts afresh."""
         k = self.state
         out = np.ones((*before.shape, k + 1), np.float32)
-        gates_in, going_on = self.inputs[before], (before != END).astype(np.float32)[..., None]
+        going_on = (before != END).astype(np.float32)[..., None]
+        # The two gates and the new state are arrays of their own, as numpy is slow on slices with short rows.
+        turns = [np.ascontiguousarray(part) for part in np.split(self.turn, 3, axis=1)]
+        read = [np.ascontiguousarray(part).take(before, axis=0) for part in np.split(self.inputs, 3, axis=1)]
+        state = state[:, :k]
         for t in range(len(before)):
-            old = state[:, :k] * going_on[t]
-            turned = old @ self.turn
-            gates = gates_in[t, :, : 2 * k] + turned[:, : 2 * k]
-            np.negative(gates, out=gates)
-            np.exp(gates, out=gates)
-            gates += 1
-            np.reciprocal(gates, out=gates)
-            new = gates[:, :k] * turned[:, 2 * k :]
-            new += gates_in[t, :, 2 * k :]
+            old = state * going_on[t]
+            reset, keep, turned = (old @ turn for turn in turns)
+            for gate, given in ((reset, read[0][t]), (keep, read[1][t])):
+                gate += given
+                np.negative(gate, out=gate)
+                np.exp(gate, out=gate)
+                gate += 1
+                np.reciprocal(gate, out=gate)
+            new = reset * turned
+            new += read[2][t]
             np.tanh(new, out=new)
-            state = out[t]
-            np.add(new, gates[:, k:] * (old - new), out=state[:, :k])
+            state = old - new
+            state *= keep
+            state += new
+            out[t, :, :k] = state
             if trace is not None:
-                trace.append((old, turned[:, 2 * k :], gates[:, :k], gates[:, k:], new))
+                trace.append((old, turned, reset, keep, new))
         return out
 
     def learn(self, name: str, gradient: np.ndarray, rows: slice | np.ndarray = slice(None)) -> None:
@@ -175,7 +188,7 @@ class Network:
             error = self._error(*odds, kinds, n)
             np.matmul(error, self.classes[:-1].T, out=pull)
             self.learn("classes", states.T @ error)
-        order = np.argsort(kinds, kind="stable")
+        order = _sorted_places(kinds)
         bounds = np.searchsorted(kinds[order], np.arange(len(self.first)))
         for c in np.flatnonzero((np.diff(bounds) > 0) & (np.diff(self.first) > 1)):
             at, members = order[bounds[c] : bounds[c + 1]], slice(self.first[c], self.first[c + 1])
@@ -206,23 +219,24 @@ class Network:
         self.rate(states.reshape(-1, k + 1), words.ravel(), pull)
         pull = pull.reshape(*before.shape, k)
         back = np.zeros_like(pull[0])
-        into_gates, into_turn = np.empty((2, *before.shape, 3 * k), np.float32)
+        # What reaches the new state, both gates and the turned state, side by side: neighbours are used together.
+        errors = np.empty((*before.shape, 4 * k), np.float32)
         for t in reversed(range(len(before))):
             old, turned, reset, keep, new = trace[t]
             back += pull[t]
             fresh = back * (1 - keep) * (1 - new * new)
-            into_gates[t, :, :k] = fresh * turned * reset * (1 - reset)
-            into_gates[t, :, k : 2 * k] = back * (old - new) * keep * (1 - keep)
-            into_gates[t, :, 2 * k :] = fresh
-            into_turn[t, :, : 2 * k] = into_gates[t, :, : 2 * k]
-            into_turn[t, :, 2 * k :] = fresh * reset
-            back = (back * keep + into_turn[t] @ self.turn.T) * (before[t] != END)[:, None]
+            errors[t, :, :k] = fresh
+            errors[t, :, k : 2 * k] = fresh * turned * reset * (1 - reset)
+            errors[t, :, 2 * k : 3 * k] = back * (old - new) * keep * (1 - keep)
+            errors[t, :, 3 * k :] = fresh * reset
+            back = (back * keep + errors[t, :, k:] @ self.turn.T) * (before[t] != END)[:, None]
         olds = np.stack([x[0] for x in trace]).reshape(-1, k)
-        self.learn("turn", olds.T @ into_turn.reshape(-1, 3 * k))
+        self.learn("turn", olds.T @ errors.reshape(-1, 4 * k)[:, k:])
         read = before.ravel()
-        order = np.argsort(read, kind="stable")
+        order = _sorted_places(read)
         starts = np.flatnonzero(np.diff(read[order], prepend=-1))
-        self.learn("inputs", np.add.reduceat(into_gates.reshape(-1, 3 * k)[order], starts), read[order[starts]])
+        into_inputs = np.add.reduceat(errors.reshape(-1, 4 * k)[order, : 3 * k], starts)
+        self.learn("inputs", np.roll(into_inputs, -k, axis=1), read[order[starts]])
         return states[-1]
 
     def log_probabilities(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -289,7 +303,7 @@ def train_round(texts: DataFrame, vocabulary: Vocabulary, start: np.ndarray) ->
         network, number, seen, held = Model(known, weights, None).network(), numbered(known).get, 0, []
         for batch in batches:
             for text in batch.column(0):
-                held += [number(w, RARE) for w in words_of(text.as_py())]
+                held += map(number, words_of(text.as_py()), repeat(RARE))
                 held.append(END)
                 if len(held) >= GROUP_WORDS:
                     network.train(np.array(held))
@@ -334,14 +348,14 @@ RATED = "struct<n_tokens:long,n_known:long,base_score:double,score:double,others
 def _rate(texts: list[str | None], vocabulary: Vocabulary, number: dict[bytes, int], network: Network) -> list[tuple]:
     logs = np.log10(np.concatenate([[vocabulary.texts, 1 - PRIOR], vocabulary.counts]) + PRIOR)  # of a word that isn't here: 0 for now
     split = [words_of(t) for t in texts]
-    places = [np.array([*(number.get(w, RARE) for w in words), END]) for words in split]
+    places = [np.array([*map(number.get, words, repeat(RARE)), END]) for words in split]
     learnt = vocabulary.learnt + 2
     scores = network.log_probabilities([np.where(p < learnt, p, RARE) for p in places]) / np.log(10)
     all_mass, rare_mass = np.log10([vocabulary.all_mass(), vocabulary.rare_mass()])
     rows = []
     for words, p, score in zip(split, places, scores):
         rare = (p >= learnt) | (p == RARE)
-        others = [words[i] for i in np.flatnonzero(p == RARE)]
+        others = [words[i] for i in np.flatnonzero(p == RARE).tolist()]
         known = len(p) - len(others) - (vocabulary.texts == 0)
         rows.append((len(p), known, logs[p].sum() - len(p) * all_mass, score + logs[p[rare]].sum() - rare.sum() * rare_mass, others))
     return rows
